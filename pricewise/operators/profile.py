@@ -30,6 +30,12 @@ def _present(df: DataFrame, name: str):
     return c
 
 
+def _type_name(t) -> str:
+    """Simple type name; timestamps with or without a time zone are both ``timestamp``."""
+    name = t.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, type, non-NULL, NULL (and NaN) and blank counts, the
     share missing, and the exact number of distinct present values.
@@ -57,7 +63,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         entries.append(F.struct(
             F.lit(i + 1).alias("position"),
             F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(_type_name(f.dataType)).alias("data_type"),
             (rows - nulls).cast("bigint").alias("non_null"),
             nulls.alias("nulls"),
             F.when(rows > 0, F.lit(100.0) * nulls / rows).alias("null_pct"),

@@ -95,18 +95,18 @@ WITH listed AS (
   SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS text FROM listed
   WHERE line_no <> 1
 ), split AS (
-  SELECT *, string_split_regex(text, ',(?=(?:[^"]*"[^"]*")*[^"]*$)') AS f,
+  SELECT *, regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f,
          (length(text) - length(replace(text, '"', ''))) % 2 = 1 AS odd
   FROM body WHERE text <> ''
 ), fields AS (
-  SELECT *, list_transform(f, x -> CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+  SELECT *, list_transform(f, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
              THEN replace(x[2:length(x)-1], '""', '"') ELSE x END) AS v
   FROM split
 ), judged AS (
   SELECT *, trim(v[5], ' ') AS p,
-    CASE WHEN odd THEN 'quote' WHEN len(f) <> 5 THEN 'fields'
+    CASE WHEN odd THEN 'unbalanced quote' WHEN len(f) <> 5 THEN 'field count'
          WHEN NOT (trim(v[5], ' ') IN ('', 'NA', 'N/A', 'NaN', 'null')
-                   OR regexp_full_match(trim(v[5], ' '), '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'price'
+                   OR regexp_full_match(trim(v[5], ' '), '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'bad price'
     END AS reason
   FROM fields
 )

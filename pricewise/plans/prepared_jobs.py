@@ -255,3 +255,128 @@ def monthly_price_forecast(spark: SparkSession, folder: str, horizon: int = FORE
 
 
 __all__ = ["apply_parameters"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The prepared rows over a view named ``spice_prices``, and the jobs built on them.
+
+PREPARED_PRICES_SQL = """WITH p AS (
+  SELECT month_yr, spices, location, grade, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+  FROM spice_prices),
+kept AS (SELECT month_yr, spices, location, grade, price FROM p
+         GROUP BY month_yr, spices, location, grade, price HAVING count(*) = 1),
+q AS (SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS med,
+             quantile_cont(price, 0.75) AS q3 FROM kept),
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, med FROM q),
+c AS (SELECT kept.*, CASE WHEN price > hi THEN hi WHEN price < lo THEN lo ELSE price END AS capped
+      FROM kept, f),
+e AS (SELECT quantile_cont(capped, 0.25) AS cq1, avg(capped) AS cmean FROM c),
+b AS (SELECT c.*, CASE WHEN capped IS NULL THEN NULL WHEN capped <= cq1 THEN 'low'
+                       WHEN capped <= cmean THEN 'medium' ELSE 'high' END AS band FROM c, e),
+lm AS (SELECT location FROM kept WHERE location IS NOT NULL GROUP BY location
+       ORDER BY count(*) DESC, location LIMIT 1),
+bm AS (SELECT band FROM b WHERE band IS NOT NULL GROUP BY band ORDER BY count(*) DESC, band LIMIT 1),
+filled AS (
+  SELECT month_yr, spices, coalesce(location, (SELECT location FROM lm)) AS location, grade,
+         coalesce(price, (SELECT med FROM f)) AS price,
+         coalesce(capped, (SELECT cmean FROM e)) AS price_capped,
+         coalesce(band, (SELECT band FROM bm)) AS price_band FROM b),
+nm AS (SELECT min(price_capped) AS nmin, max(price_capped) AS nmax FROM filled)
+SELECT month_yr, spices, location, grade, price, price_capped, price_band,
+       CASE WHEN nmax > nmin THEN (price_capped - nmin) / (nmax - nmin) END AS price_norm,
+       CASE WHEN regexp_full_match(month_yr, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+            THEN try_strptime(month_yr, '%d-%m-%Y')::DATE END AS price_date
+FROM filled, nm"""
+
+
+def _on_prepared(body: str) -> str:
+    return f"WITH prepared AS ({PREPARED_PRICES_SQL})\n{body}"
+
+
+PREPARE_PRICES_SQL = PREPARED_PRICES_SQL
+
+PREPARED_MISSING_COUNTS_SQL = _on_prepared("""
+SELECT 'month_yr' AS column_name, count(*) FILTER (WHERE month_yr IS NULL)::BIGINT AS missing FROM prepared
+UNION ALL SELECT 'spices', count(*) FILTER (WHERE spices IS NULL) FROM prepared
+UNION ALL SELECT 'location', count(*) FILTER (WHERE location IS NULL) FROM prepared
+UNION ALL SELECT 'grade', count(*) FILTER (WHERE grade IS NULL) FROM prepared
+UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL OR isnan(price)) FROM prepared
+UNION ALL SELECT 'price_capped', count(*) FILTER (WHERE price_capped IS NULL OR isnan(price_capped)) FROM prepared
+UNION ALL SELECT 'price_band', count(*) FILTER (WHERE price_band IS NULL) FROM prepared
+UNION ALL SELECT 'price_norm', count(*) FILTER (WHERE price_norm IS NULL OR isnan(price_norm)) FROM prepared
+UNION ALL SELECT 'price_date', count(*) FILTER (WHERE price_date IS NULL) FROM prepared""")
+
+MEDIUM_BAND_LOCATIONS_SQL = _on_prepared("SELECT DISTINCT location FROM prepared WHERE price_band = 'medium'")
+
+LOG_PRICES_SQL = _on_prepared("""
+SELECT spices, price_capped, CASE WHEN price_capped > 0 THEN ln(price_capped) END AS log_price FROM prepared""")
+
+YEARLY_PRICE_TREND_SQL = _on_prepared("""
+SELECT year(price_date)::INT AS year, count(*)::BIGINT AS n, avg(price) AS mean_price
+FROM prepared WHERE price_date IS NOT NULL GROUP BY 1""")
+
+MEAN_PRICE_BY_ITEM_SQL = _on_prepared("""
+SELECT spices, count(*)::BIGINT AS n, avg(price) AS mean_price FROM prepared WHERE spices IS NOT NULL GROUP BY 1""")
+
+MEAN_PRICE_BY_LOCATION_SQL = _on_prepared("""
+SELECT location, count(*)::BIGINT AS n, avg(price) AS mean_price,
+       (row_number() OVER (ORDER BY avg(price), location))::INT AS position
+FROM prepared WHERE location IS NOT NULL GROUP BY location""")
+
+MONTHLY_SEASONALITY_SQL = _on_prepared("""
+SELECT month(price_date)::INT AS month, strftime(min(price_date), '%b') AS month_label,
+       count(*)::BIGINT AS n, avg(price) AS mean_price
+FROM prepared WHERE price_date IS NOT NULL GROUP BY 1""")
+
+SEASONAL_PIVOT_SQL = _on_prepared("SELECT spices, " + ", ".join(
+    f"avg(price) FILTER (WHERE month(price_date) = {m}) AS m{m:02d}" for m in range(1, 13)
+) + " FROM prepared WHERE price_date IS NOT NULL AND spices IS NOT NULL GROUP BY spices")
+
+SEASONAL_SERIES_SQL = _on_prepared("""
+SELECT spices, month(price_date)::INT AS month, count(*)::BIGINT AS n, avg(price) AS mean_price
+FROM prepared WHERE price_date IS NOT NULL
+  AND spices IN ('CORIANDER', 'TURMERIC', 'SAFFRON', 'CARDAMOM(LARGE)', 'CUMIN') GROUP BY 1, 2""")
+
+CHEAPEST_MONTH_BY_ITEM_SQL = _on_prepared("""
+, m AS (SELECT spices, month(price_date) AS month, avg(price) AS mean_price FROM prepared
+        WHERE price_date IS NOT NULL AND spices IS NOT NULL GROUP BY 1, 2)
+SELECT spices, arg_min(month, (mean_price, month))::INT AS month, min(mean_price) AS mean_price,
+       count(*)::INT AS months FROM m GROUP BY spices""").replace(")\n\n,", "),", 1)
+
+CHEAPEST_LOCATION_BY_ITEM_SQL = _on_prepared("""
+, m AS (SELECT spices, location, avg(price) AS mean_price FROM prepared
+        WHERE spices IS NOT NULL AND location IS NOT NULL GROUP BY 1, 2)
+SELECT spices, arg_min(location, (mean_price, location)) AS location, min(mean_price) AS mean_price,
+       count(*)::INT AS markets FROM m GROUP BY spices""").replace(")\n\n,", "),", 1)
+
+YEARLY_TREND_BY_ITEM_SQL = _on_prepared("""
+SELECT spices, year(price_date)::INT AS year, count(*)::BIGINT AS n, avg(price) AS mean_price
+FROM prepared WHERE price_date IS NOT NULL AND spices IS NOT NULL GROUP BY 1, 2""")
+
+MONTHLY_SERIES_SQL = _on_prepared("""
+SELECT spices, location, date_trunc('month', price_date)::DATE AS period, count(*)::BIGINT AS n,
+       avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price
+FROM prepared WHERE price_date IS NOT NULL AND spices IS NOT NULL AND location IS NOT NULL GROUP BY 1, 2, 3""")
+
+BOX_STATS_SQL = """WITH p AS (
+  SELECT month_yr, spices, location, grade, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+  FROM spice_prices),
+kept AS (SELECT price FROM p GROUP BY month_yr, spices, location, grade, price HAVING count(*) = 1),
+q AS (SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM kept),
+s AS (SELECT 'price' AS series, price AS v FROM kept WHERE price IS NOT NULL
+      UNION ALL
+      SELECT 'price_capped', CASE WHEN price > q3 + 1.5 * (q3 - q1) THEN q3 + 1.5 * (q3 - q1)
+                                  WHEN price < q1 - 1.5 * (q3 - q1) THEN q1 - 1.5 * (q3 - q1) ELSE price END
+      FROM kept, q WHERE price IS NOT NULL),
+b AS (SELECT series, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM s GROUP BY series)
+SELECT b.series, n::BIGINT AS n, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
+FROM b JOIN s ON b.series = s.series GROUP BY b.series, n, q1, median, q3"""
+
+ONE_HOT_LEVEL_COUNT_SQL = _on_prepared("""
+SELECT (SELECT count(DISTINCT spices) + max(CASE WHEN spices IS NULL THEN 1 ELSE 0 END) FROM prepared)
+     + (SELECT count(DISTINCT location) + max(CASE WHEN location IS NULL THEN 1 ELSE 0 END) FROM prepared)
+     + (SELECT count(DISTINCT grade) + max(CASE WHEN grade IS NULL THEN 1 ELSE 0 END) FROM prepared) AS levels""")

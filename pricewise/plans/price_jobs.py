@@ -271,3 +271,211 @@ def clean_prices_sql(spark: SparkSession, folder: str, min_count: int = MIN_ITEM
     filled = impute_blanks(kept, "grade")
     cleaned = filled.where(F.col("location").isNotNull() & F.col("month_yr").isNotNull())
     return save_table(cleaned.select(*PRICE_COLUMNS), output_path(spark, "cleaned_prices"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states one job's result over a view named ``spice_prices``.
+
+_PRICES_CTE = """WITH p AS (
+  SELECT month_yr, spices, location, grade,
+         CASE WHEN isnan(price) THEN NULL ELSE price END AS price, loaded_at
+  FROM spice_prices)
+"""
+
+DISTINCT_COUNTS_SQL = _PRICES_CTE + """
+SELECT count(DISTINCT spices)::BIGINT AS items, count(DISTINCT location)::BIGINT AS locations FROM p"""
+
+DISTINCT_ITEMS_SQL = "SELECT DISTINCT spices FROM spice_prices WHERE spices IS NOT NULL"
+
+LOCATION_ROW_COUNT_SQL = """
+SELECT count(*)::BIGINT AS rows, count(*) FILTER (WHERE location = 'Marrowgate')::BIGINT AS matching
+FROM spice_prices"""
+
+DUPLICATE_VALUE_COUNTS_SQL = _PRICES_CTE + """
+SELECT 'price' AS column_name, NULL::VARCHAR AS value_text, price AS value_num, count(*)::BIGINT AS copies
+FROM p GROUP BY price HAVING count(*) > 1
+UNION ALL
+SELECT 'location', location, NULL::DOUBLE, count(*)::BIGINT FROM p GROUP BY location HAVING count(*) > 1"""
+
+RARE_ITEMS_SQL = """
+SELECT spices, count(*)::BIGINT AS rows FROM spice_prices GROUP BY spices HAVING count(*) < 30"""
+
+REPEATED_ROWS_SQL = _PRICES_CTE + """
+SELECT month_yr, spices, location, grade, price, count(*)::BIGINT AS copies
+FROM p GROUP BY month_yr, spices, location, grade, price HAVING count(*) > 1"""
+
+PRICE_MOMENTS_SQL = _PRICES_CTE + """, s AS (
+  SELECT count(price) AS n, avg(price) AS mean, min(price) AS mn, max(price) AS mx,
+         quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+         quantile_cont(price, 0.75) AS q3, var_pop(price) AS var_pop, var_samp(price) AS var_samp,
+         stddev_pop(price) AS sd_pop, stddev_samp(price) AS sd_samp
+  FROM p), m AS (
+  SELECT avg(power(price - s.mean, 2)) AS m2, avg(power(price - s.mean, 3)) AS m3,
+         avg(power(price - s.mean, 4)) AS m4
+  FROM p, s WHERE price IS NOT NULL), g AS (
+  SELECT s.*, CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS g1,
+         CASE WHEN m2 > 0 THEN m4 / power(m2, 2) - 3 END AS g2 FROM s, m)
+SELECT n::BIGINT AS n, mean, mn AS min, mx AS max, mx - mn AS price_range, q1, median, q3,
+       var_pop, var_samp, sd_pop, sd_samp, g1 AS skew_pop,
+       CASE WHEN n > 2 THEN g1 * sqrt(n * (n - 1.0)) / (n - 2) END AS skew_adj,
+       g2 AS kurt_pop,
+       CASE WHEN n > 3 THEN ((n + 1) * g2 + 6) * (n - 1.0) / ((n - 2.0) * (n - 3)) END AS kurt_adj
+FROM g"""
+
+GROUP_PRICE_REPORT_SQL = _PRICES_CTE + """, r AS (
+  SELECT * FROM p WHERE location IS NOT NULL AND month_yr IS NOT NULL), s AS (
+  SELECT spices, location, count(price) AS n, avg(price) AS mean, max(price) - min(price) AS price_range,
+         stddev_pop(price) AS sd_pop, var_pop(price) AS var_pop
+  FROM r GROUP BY spices, location), m AS (
+  SELECT r.spices, r.location, sum(power(r.price - s.mean, 3)) AS s3, sum(power(r.price - s.mean, 4)) AS s4
+  FROM r JOIN s ON r.spices IS NOT DISTINCT FROM s.spices AND r.location = s.location
+  GROUP BY r.spices, r.location)
+SELECT s.spices, s.location, s.n::BIGINT AS n, mean, price_range, sd_pop, var_pop,
+       CASE WHEN sd_pop > 0 THEN s3 / (n * power(sd_pop, 3)) END AS skewness,
+       CASE WHEN sd_pop > 0 THEN s4 / (n * power(sd_pop, 4)) - 3 END AS kurtosis
+FROM s JOIN m ON s.spices IS NOT DISTINCT FROM m.spices AND s.location = m.location"""
+
+LOCATION_VOLATILITY_SQL = _PRICES_CTE + """
+SELECT location, count(price)::BIGINT AS n, avg(price) AS mean, stddev_pop(price) AS sd_pop,
+       var_pop(price) AS var_pop, max(price) - min(price) AS price_range,
+       CASE WHEN avg(price) <> 0 THEN stddev_pop(price) / avg(price) END AS cv
+FROM p WHERE location IS NOT NULL AND month_yr IS NOT NULL GROUP BY location"""
+
+COLUMN_MODES_SQL = _PRICES_CTE + """, c AS (
+  SELECT 'price' AS column_name, NULL::VARCHAR AS value_text, price AS value_num, count(*) AS f
+  FROM p WHERE price IS NOT NULL GROUP BY price
+  UNION ALL SELECT 'spices', spices, NULL, count(*) FROM p WHERE spices IS NOT NULL GROUP BY spices
+  UNION ALL SELECT 'month_yr', month_yr, NULL, count(*) FROM p WHERE month_yr IS NOT NULL GROUP BY month_yr
+  UNION ALL SELECT 'location', location, NULL, count(*) FROM p WHERE location IS NOT NULL GROUP BY location)
+SELECT column_name, value_text, value_num, f::BIGINT AS frequency FROM c
+WHERE f = (SELECT max(f) FROM c c2 WHERE c2.column_name = c.column_name)"""
+
+TOP_PERIOD_AND_LOCATION_SQL = """
+(SELECT 'month_yr' AS column_name, month_yr AS value, count(*)::BIGINT AS frequency FROM spice_prices
+ GROUP BY month_yr ORDER BY count(*) DESC, month_yr ASC NULLS LAST LIMIT 1)
+UNION ALL
+(SELECT 'location', location, count(*)::BIGINT FROM spice_prices
+ GROUP BY location ORDER BY count(*) DESC, location ASC NULLS LAST LIMIT 1)"""
+
+MODAL_YEAR_SQL = """WITH c AS (
+  SELECT right(month_yr, 2) AS year_2d, count(*) AS f FROM spice_prices
+  WHERE month_yr IS NOT NULL AND length(month_yr) >= 2 GROUP BY 1)
+SELECT year_2d, f::BIGINT AS frequency FROM c WHERE f = (SELECT max(f) FROM c)"""
+
+ITEM_LOCATION_QUANTILES_SQL = _PRICES_CTE + """
+SELECT spices, location, count(price)::BIGINT AS n, quantile_cont(price, 0.25) AS q1,
+       quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3
+FROM p GROUP BY spices, location"""
+
+TOP_PRICES_SQL = _PRICES_CTE + """
+SELECT (row_number() OVER (ORDER BY price DESC))::INT AS position, price
+FROM p WHERE price IS NOT NULL ORDER BY price DESC LIMIT 5"""
+
+PRICE_FENCES_SQL = _PRICES_CTE + """, q AS (
+  SELECT count(price) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM p)
+SELECT n::BIGINT AS n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q"""
+
+ITEM_PRICE_FENCES_SQL = _PRICES_CTE + """, q AS (
+  SELECT spices, count(price) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+  FROM p GROUP BY spices)
+SELECT spices, n::BIGINT AS n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower,
+       q3 + 1.5 * (q3 - q1) AS upper FROM q"""
+
+FLAG_PRICE_OUTLIERS_SQL = _PRICES_CTE + """, q AS (
+  SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM p)
+SELECT month_yr, spices, location, grade, price,
+       coalesce(price < q1 - 1.5 * (q3 - q1) OR price > q3 + 1.5 * (q3 - q1), false) AS is_outlier
+FROM p, q"""
+
+OUTLIER_COUNT_SQL = _PRICES_CTE + """, q AS (
+  SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM p)
+SELECT count(*) FILTER (WHERE price < q1 - 1.5 * (q3 - q1) OR price > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers,
+       count(*) FILTER (WHERE price < 2 * q1 - 1.5 * q3 OR price > 2.5 * q3 - q1)::BIGINT AS outliers_as_written
+FROM p, q WHERE price IS NOT NULL"""
+
+RANK_IQR_OUTLIERS_SQL = _PRICES_CTE + """, r AS (
+  SELECT price, row_number() OVER (ORDER BY price) AS rn, count(*) OVER () AS n FROM p WHERE price IS NOT NULL),
+  ab AS (
+  SELECT max(CASE WHEN rn = floor(0.25 * n) THEN price END) AS a,
+         max(CASE WHEN rn = floor(0.75 * n) THEN price END) AS b FROM r)
+SELECT price FROM r, ab WHERE price >= b + (b - a) OR price <= a - (b - a)"""
+
+PRICE_ZSCORES_SQL = _PRICES_CTE + """, s AS (SELECT avg(price) AS mu, stddev_pop(price) AS sd FROM p)
+SELECT month_yr, spices, location, grade, price,
+       CASE WHEN sd > 0 THEN (price - mu) / sd END AS z_score FROM p, s"""
+
+ZSCORE_OUTLIERS_SQL = _PRICES_CTE + """, s AS (SELECT avg(price) AS mu, stddev_pop(price) AS sd FROM p),
+  z AS (SELECT spices, price, CASE WHEN sd > 0 THEN (price - mu) / sd END AS z_score FROM p, s)
+SELECT spices, price, z_score FROM z WHERE abs(z_score) > 2.576"""
+
+ZSCORE_TAIL_COUNTS_SQL = _PRICES_CTE + """, s AS (SELECT avg(price) AS mu, stddev_pop(price) AS sd FROM p),
+  z AS (SELECT CASE WHEN sd > 0 THEN (price - mu) / sd END AS z FROM p, s)
+SELECT count(*) FILTER (WHERE abs(z) > 2.576)::BIGINT AS beyond_2576,
+       count(*) FILTER (WHERE abs(z) > 1.960)::BIGINT AS beyond_1960,
+       count(*) FILTER (WHERE abs(z) > 1.645)::BIGINT AS beyond_1645 FROM z"""
+
+FIXED_PRICE_BANDS_SQL = _PRICES_CTE + """
+SELECT month_yr, spices, location, price,
+       CASE WHEN price IS NULL THEN 'Unknown' WHEN price < 100 THEN 'Low'
+            WHEN price < 150 THEN 'Medium' ELSE 'High' END AS price_group FROM p"""
+
+BUILD_SCALED_TABLE_SQL = _PRICES_CTE + """, s AS (SELECT min(price) AS mn, max(price) AS mx FROM p)
+SELECT month_yr, spices, location, grade, price,
+       CASE WHEN mx > mn THEN (price - mn) / (mx - mn) END AS price_scaled FROM p, s"""
+
+BUILD_STANDARDIZED_TABLE_SQL = _PRICES_CTE + """, s AS (SELECT avg(price) AS mu, stddev_pop(price) AS sd FROM p)
+SELECT month_yr, spices, location, grade, price,
+       CASE WHEN sd > 0 THEN (price - mu) / sd END AS price_std FROM p, s"""
+
+ITEM_SCALED_PRICES_SQL = _PRICES_CTE + """, s AS (
+  SELECT spices, min(price) AS mn, max(price) AS mx FROM p GROUP BY spices)
+SELECT p.spices, location, month_yr, price,
+       CASE WHEN mx > mn THEN (price - mn) / (mx - mn) END AS price_scaled
+FROM p JOIN s ON p.spices IS NOT DISTINCT FROM s.spices"""
+
+PRICE_DATE_SQL = """CASE WHEN regexp_full_match(month_yr, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+  THEN try_strptime(month_yr, '%d-%m-%Y')::DATE END"""
+
+PRICE_CALENDAR_SQL = _PRICES_CTE + f""", d AS (
+  SELECT month_yr, spices, location, grade, price, {PRICE_DATE_SQL} AS price_date FROM p)
+SELECT *, year(price_date)::INT AS year, month(price_date)::INT AS month,
+       strftime(price_date, '%b') AS month_label FROM d"""
+
+DROP_GRADE_COLUMN_SQL = "SELECT month_yr, spices, location, price, loaded_at FROM spice_prices"
+
+CLEAN_PRICES_SQL = _PRICES_CTE + """, rare AS (
+  SELECT spices FROM p WHERE spices IS NOT NULL GROUP BY spices HAVING count(*) < 30),
+  kept AS (SELECT * FROM p WHERE spices IS NULL OR spices NOT IN (SELECT spices FROM rare)),
+  m AS (SELECT grade FROM kept WHERE grade IS NOT NULL AND grade <> '' GROUP BY grade
+        ORDER BY count(*) DESC, grade LIMIT 1)
+SELECT month_yr, spices, location,
+       CASE WHEN grade = '' THEN (SELECT grade FROM m) ELSE grade END AS grade, price
+FROM kept WHERE location IS NOT NULL AND month_yr IS NOT NULL"""
+
+VARIANCE_SCREEN_SQL = _PRICES_CTE + """
+SELECT 'month_yr' AS column_name, NULL::DOUBLE AS variance, count(DISTINCT month_yr)::BIGINT AS distinct_values,
+       count(DISTINCT month_yr) <= 1 AS constant FROM p
+UNION ALL SELECT 'spices', NULL, count(DISTINCT spices), count(DISTINCT spices) <= 1 FROM p
+UNION ALL SELECT 'location', NULL, count(DISTINCT location), count(DISTINCT location) <= 1 FROM p
+UNION ALL SELECT 'grade', NULL, count(DISTINCT grade), count(DISTINCT grade) <= 1 FROM p
+UNION ALL SELECT 'price', var_pop(price), count(DISTINCT price),
+       count(DISTINCT price) <= 1 OR coalesce(var_pop(price) <= 0, false) FROM p"""
+
+PRICE_PROFILE_SQL = """WITH t AS (SELECT count(*) AS n FROM spice_prices), c AS (
+  SELECT 1 AS position, 'month_yr' AS column_name, 'string' AS data_type,
+         count(*) FILTER (WHERE month_yr IS NULL) AS nulls, count(*) FILTER (WHERE month_yr = '') AS blanks,
+         count(DISTINCT month_yr) AS d FROM spice_prices
+  UNION ALL SELECT 2, 'spices', 'string', count(*) FILTER (WHERE spices IS NULL),
+         count(*) FILTER (WHERE spices = ''), count(DISTINCT spices) FROM spice_prices
+  UNION ALL SELECT 3, 'location', 'string', count(*) FILTER (WHERE location IS NULL),
+         count(*) FILTER (WHERE location = ''), count(DISTINCT location) FROM spice_prices
+  UNION ALL SELECT 4, 'grade', 'string', count(*) FILTER (WHERE grade IS NULL),
+         count(*) FILTER (WHERE grade = ''), count(DISTINCT grade) FROM spice_prices
+  UNION ALL SELECT 5, 'price', 'double', count(*) FILTER (WHERE price IS NULL OR isnan(price)),
+         count(*) FILTER (WHERE price = 0), count(DISTINCT CASE WHEN isnan(price) THEN NULL ELSE price END)
+         FROM spice_prices
+  UNION ALL SELECT 6, 'loaded_at', 'timestamp', count(*) FILTER (WHERE loaded_at IS NULL), NULL,
+         count(DISTINCT loaded_at) FROM spice_prices)
+SELECT position::INT AS position, column_name, data_type, (n - nulls)::BIGINT AS non_null, nulls::BIGINT AS nulls,
+       CASE WHEN n > 0 THEN 100.0 * nulls / n END AS null_pct, blanks::BIGINT AS blanks,
+       d::BIGINT AS distinct_values FROM c, t"""
