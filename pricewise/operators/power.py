@@ -22,9 +22,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATES = 41
+# Search: a coarse grid over the start interval, narrower grids around the best point,
+# then one parabolic step.
 START_INTERVAL = (-5.0, 5.0)
-TOLERANCE = 1e-4
+COARSE = 21
+FINE = 9
+NARROW_ROUNDS = 3
 MAX_WIDENINGS = 4
 
 
@@ -79,33 +82,54 @@ class _Fit:
             out.append((lm, self.score(lm, self.log_variance(lm, row[i]))))
         return out
 
-    def _best(self, lo: float, hi: float) -> tuple[float, tuple[float, float] | None, list[float]]:
-        step = (hi - lo) / (CANDIDATES - 1)
-        grid = [lo + i * step for i in range(CANDIDATES)]
+    def _best(self, grid: list[float]) -> tuple[float, float] | None:
         scored = [s for s in self.evaluate(grid) if s[1] is not None and math.isfinite(s[1])]
-        return step, (max(scored, key=lambda s: s[1]) if scored else None), grid
+        self.last = dict(scored)
+        return max(scored, key=lambda s: s[1]) if scored else None
 
     def fit(self) -> tuple[int, float | None, float | None]:
+        """Coarse grid, widened while the best power sits on an end, then narrower grids
+        around the best, then the vertex of the parabola through the last best three."""
         info = self.summary()
         self.n, self.j = info["n"], info["j"]
         if self.n is None or self.n < 2 or info["distinct"] is None or info["distinct"] < 2:
             return (self.n or 0, None, None)
         lo, hi = START_INTERVAL
+        step = (hi - lo) / (COARSE - 1)
         for _ in range(MAX_WIDENINGS + 1):
-            step, best, grid = self._best(lo, hi)
+            grid = [lo + i * step for i in range(COARSE)]
+            best = self._best(grid)
             if best is None:
                 return (self.n, None, None)
-            span = hi - lo
             if best[0] == grid[0]:
-                lo, hi = lo - span, lo + step
+                lo, hi = lo - (hi - lo), lo
             elif best[0] == grid[-1]:
-                lo, hi = hi - step, hi + span
+                lo, hi = hi, hi + (hi - lo)
             else:
                 break
-        while step >= TOLERANCE:
-            step, cand, _ = self._best(best[0] - step, best[0] + step)
+            step = (hi - lo) / (COARSE - 1)
+        for _ in range(NARROW_ROUNDS):
+            fine = step / (FINE // 2)
+            grid = [best[0] + (i - FINE // 2) * fine for i in range(FINE)]
+            cand = self._best(grid)
             if cand is not None and cand[1] >= best[1]:
                 best = cand
+            step = fine
+        # Parabolic step through the best point and its two neighbours on the last grid.
+        near = sorted(self.last)
+        f0 = f2 = None
+        if best[0] in self.last:
+            i = near.index(best[0])
+            if 0 < i < len(near) - 1:
+                f0, f2 = self.last[near[i - 1]], self.last[near[i + 1]]
+        f1 = best[1]
+        if f0 is not None and f2 is not None:
+            denom = f0 - 2.0 * f1 + f2
+            if denom < 0:
+                vertex = best[0] + 0.5 * step * (f0 - f2) / denom
+                cand = self.evaluate([vertex])[0]
+                if cand[1] is not None and cand[1] >= best[1]:
+                    best = cand
         return (self.n, best[0], best[1])
 
 
