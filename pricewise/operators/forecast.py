@@ -2,11 +2,10 @@
 
 For every series (one item in one market) the model is
 
-    price(t) = a + b * t + s[month(t)] + e
+    price(t) = s[month(t)] + b * t + e
 
-fitted by least squares on the monthly mean prices: ``a`` and ``b`` with ``regr_intercept``
-and ``regr_slope`` over the month index ``t``, and ``s`` as the mean detrended residual
-of each calendar month. The residual spread after the seasonal term gives a normal
+fitted by least squares on the monthly mean prices, with one level ``s`` per calendar
+month and a common slope ``b`` over the month index ``t``. The residual spread after the seasonal term gives a normal
 prediction band. Everything is grouped aggregates and joins on the series keys; the
 tables joined are one row per series or per series and month, so they stay small
 however many price rows feed them.
@@ -31,25 +30,32 @@ def month_index(period) -> F.Column:
 
 def fit_trend_season(series: DataFrame, keys: Sequence[str], period: str = "period",
                      value: str = "mean_price") -> tuple[DataFrame, DataFrame]:
-    """Fit trend and seasonality per series.
-
-    Returns ``(trend, season)``: per series the intercept, slope, last month index,
-    number of months and residual sd; per series and calendar month the seasonal offset.
+    """Least-squares fit of a linear trend with one level per calendar month, per series.
+
+    The slope comes from deviations from each calendar month's means of ``t`` and
+    ``y`` (the within-month estimator, which equals the full regression on month
+    indicators); each month's level is then its mean price minus slope times its mean
+    ``t``. Returns ``(trend, season)``: per series the slope, a fallback level for
+    months never seen, the last month index, the number of months and the residual
+    sd; per series and calendar month the level.
     """
     keys = list(keys)
     rows = series.where(F.col(value).isNotNull()).select(
         *keys, month_index(F.col(period)).alias("_t"), F.month(period).alias("_month"),
         F.col(value).alias("_y"))
-    trend = rows.groupBy(*keys).agg(
-        F.coalesce(F.regr_intercept("_y", "_t"), F.avg("_y")).alias("_a"),
-        F.coalesce(F.regr_slope("_y", "_t"), F.lit(0.0)).alias("_b"),
+    month_means = rows.groupBy(*keys, "_month").agg(F.avg("_t").alias("_tm"), F.avg("_y").alias("_ym"))
+    centred = attach(rows, month_means, [*keys, "_month"])
+    dt_, dy = F.col("_t") - F.col("_tm"), F.col("_y") - F.col("_ym")
+    trend = centred.groupBy(*keys).agg(
+        F.coalesce(F.sum(dt_ * dy) / F.when(F.sum(dt_ * dt_) > 0, F.sum(dt_ * dt_)), F.lit(0.0)).alias("_b"),
+        F.avg("_y").alias("_ybar"), F.avg("_t").alias("_tbar"),
         F.max("_t").alias("_last"), F.count(F.lit(1)).alias("history_months"),
-    )
-    resid = attach(rows, trend, keys).withColumn(
-        "_r", F.col("_y") - F.col("_a") - F.col("_b") * F.col("_t"))
-    season = resid.groupBy(*keys, "_month").agg(F.avg("_r").alias("_s"))
-    spread = attach(resid, season, [*keys, "_month"]).groupBy(*keys).agg(
-        F.stddev_samp(F.col("_r") - F.col("_s")).alias("_sd"))
+    ).withColumn("_a", F.col("_ybar") - F.col("_b") * F.col("_tbar"))
+    season = attach(month_means, trend.select(*keys, "_b"), keys).select(
+        *keys, "_month", (F.col("_ym") - F.col("_b") * F.col("_tm")).alias("_s"))
+    resid = attach(attach(rows, trend.select(*keys, "_b"), keys), season, [*keys, "_month"])
+    spread = resid.groupBy(*keys).agg(
+        F.stddev_samp(F.col("_y") - F.col("_s") - F.col("_b") * F.col("_t")).alias("_sd"))
     return attach(trend, spread, keys), season
 
 
@@ -59,15 +65,16 @@ def forecast(series: DataFrame, keys: Sequence[str], horizon: int = 12, period:
 
     Output per series and future month: ``forecast_price`` and a 95% band
     ``lower_price``/``upper_price`` (NULL when the series is too short to estimate its
-    spread), plus the months of history used.
+    spread), plus the months of history used. A calendar month never seen in a series
+    takes the series' overall level.
     """
     keys = list(keys)
     trend, season = fit_trend_season(series, keys, period, value)
-    future = trend.select(*keys, "_a", "_b", "_sd", "history_months",
+    future = trend.select(*keys, "_a", "_b", "_sd", "history_months", "_last",
                           F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("_t"))
     future = future.withColumn("_month", (F.col("_t") % 12) + 1)
     joined = attach(future, season, [*keys, "_month"])
-    point = F.col("_a") + F.col("_b") * F.col("_t") + F.coalesce(F.col("_s"), F.lit(0.0))
+    point = F.coalesce(F.col("_s"), F.col("_a")) + F.col("_b") * F.col("_t")
     band = F.lit(Z_95) * F.col("_sd")
     return joined.select(
         *keys,

@@ -6,7 +6,7 @@ buffer. Both break when one item, or one repeated value, holds a large share of
 The operators here work on *key counts* instead:
 
 1. Rows are collapsed to ``(group, value, sub)`` counts with a map-side combining
-   ``groupBy``. ``sub`` is a hash of a per-row id; it splits a very common value into
+   ``groupBy``. ``sub`` is a hash of the whole row; it splits a very common value into
    ``splits`` keys so that row-level numbering of that value is shared by many tasks.
 2. Each group's keys are cut into ``ranges`` value ranges at boundaries taken from a
    mergeable quantile sketch (``percentile_approx``). The boundaries only balance the
@@ -163,15 +163,16 @@ def global_rank(df: DataFrame, value: str, by: Sequence[str] = (), position: str
     cols = df.columns
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     rows, keys_by = _with_group_keys(rows, by)
-    rows = rows.withColumn("_row_id", F.monotonically_increasing_id())
-    rows = rows.withColumn(SUB, F.pmod(F.xxhash64("_row_id"), F.lit(splits)))
+    # The salt is a hash of the whole row, so every evaluation of the input (a retried
+    # task, a second scan) assigns the same salt; a position-based id would not.
+    rows = rows.withColumn(SUB, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(splits)))
     rows = rows.withColumn(VALUE, F.col(value).cast("double"))
     counts = rows.groupBy(*keys_by, VALUE, SUB).agg(F.count(F.lit(1)).alias(WEIGHT))
     located = key_offsets(counts, keys_by, [VALUE, SUB], WEIGHT, ranges)
     group_totals = counts.groupBy(*keys_by).agg(F.sum(WEIGHT).alias(total))
     located = _join_on(located, group_totals, keys_by).drop(WEIGHT)
     joined = _join_on(rows, located, [*keys_by, VALUE, SUB])
-    in_key = Window.partitionBy(*keys_by, VALUE, SUB).orderBy("_row_id")
+    in_key = Window.partitionBy(*keys_by, VALUE, SUB).orderBy(F.lit(0))
     joined = joined.withColumn(position, F.col(START) + F.row_number().over(in_key))
     return joined.select(*cols, F.col(position).cast("bigint"), F.col(total).cast("bigint"))
 
