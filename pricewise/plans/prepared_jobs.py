@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricewise.operators import diagnostics as diag
 from pricewise.operators import power, trends
 from pricewise.operators.features import dummies, log_transform, one_hot
-from pricewise.operators.forecast import forecast
+from pricewise.operators.forecast import backtest, forecast
 from pricewise.operators.profile import missing_profile
 from pricewise.plans.prepare import (
     PREPARED_COLUMNS,
@@ -254,6 +254,13 @@ def monthly_price_forecast(spark: SparkSession, folder: str, horizon: int = FORE
     return forecast(series, ["spices", "location"], horizon)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, holdout: int = FORECAST_HORIZON) -> DataFrame:
+    """Held-out accuracy of the monthly forecast: refit without each series' last
+    ``holdout`` months and compare its mean absolute error with a seasonal-naive forecast."""
+    series = materialize(trends.monthly_series(prepared_prices(spark, folder)))
+    return backtest(series, ["spices", "location"], holdout)
+
+
 __all__ = ["apply_parameters"]
 
 
