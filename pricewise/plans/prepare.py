@@ -214,3 +214,38 @@ __all__ = [
     "unique_rows",
     "write_prepared",
 ]
+
+
+# Prepared tables stored in this process, by input snapshot.
+_STORED: dict[tuple, tuple[str, PreparationParameters]] = {}
+
+
+def input_snapshot(df: DataFrame) -> tuple:
+    """Identity of the files behind ``df``: path, size and modification time of each."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        entries.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(entries)
+
+
+def stored_prepared(df: DataFrame) -> tuple[DataFrame, PreparationParameters]:
+    """The prepared table for the rows of ``df``, stored once per input snapshot.
+
+    Reports built on the prepared rows read the stored table instead of repeating the
+    deduplication and the fits; a change to any input file (size or modification time)
+    makes a new snapshot and a new preparation.
+    """
+    spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, input_snapshot(df))
+    if key not in _STORED:
+        prepared, params = prepare(df)
+        path = output_path(spark, "prepared_prices")
+        write_prepared(prepared, path)
+        _STORED[key] = (path, params)
+    path, params = _STORED[key]
+    return spark.read.parquet(path), params

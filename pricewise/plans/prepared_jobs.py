@@ -22,6 +22,7 @@ from pricewise.plans.prepare import (
     fit_parameters,
     parameters_frame,
     prepare,
+    stored_prepared,
     unique_rows,
     write_prepared,
 )
@@ -37,8 +38,8 @@ DUMMY_COLUMNS = ("spices", "location", "grade", "price_band")
 
 
 def prepared_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared rows (not stored)."""
-    prepared, _ = prepare(read_prices(spark, folder))
+    """The prepared rows, from the stored prepared table of the current input snapshot."""
+    prepared, _ = stored_prepared(read_prices(spark, folder))
     return prepared
 
 
@@ -51,9 +52,9 @@ def prepare_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preparation_parameters(spark: SparkSession, folder: str) -> DataFrame:
-    """One row with every value the preparation fitted."""
-    kept = materialize(unique_rows(read_prices(spark, folder)))
-    return parameters_frame(kept, fit_parameters(kept))
+    """One row with every value the preparation fitted (for the current input snapshot)."""
+    prepared, params = stored_prepared(read_prices(spark, folder))
+    return parameters_frame(prepared, params)
 
 
 def prepared_missing_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +70,9 @@ def medium_band_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of the price before and after capping, on the deduplicated rows."""
-    kept = materialize(unique_rows(read_prices(spark, folder)))
-    params = fit_parameters(kept)
+    prices = read_prices(spark, folder)
+    _, params = stored_prepared(prices)
+    kept = materialize(unique_rows(prices))
     long = diag.stack_series(kept, {"price": "price",
                                     "price_capped": cap_column(F.col("price"), params.lo, params.hi)})
     return diag.box_stats(long, "value")
@@ -108,13 +110,13 @@ def _positive_capped(p: DataFrame) -> DataFrame:
 
 def boxcox_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum-likelihood Box-Cox power of the positive capped prices."""
-    values = materialize(_positive_capped(prepared_prices(spark, folder)))
+    values = _positive_capped(prepared_prices(spark, folder))
     return _fit_frame(values, power.fit_boxcox(values, "price_capped"), "boxcox")
 
 
 def boxcox_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The capped price under its fitted Box-Cox power."""
-    p = materialize(prepared_prices(spark, folder).select("spices", "price_capped"))
+    p = prepared_prices(spark, folder).select("spices", "price_capped")
     _, lm, _ = power.fit_boxcox(p, "price_capped")
     lit = F.lit(lm).cast("double")
     return p.select("spices", "price_capped", power.boxcox_column(F.col("price_capped"), lit).alias("price_boxcox"))
@@ -122,14 +124,13 @@ def boxcox_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def yeojohnson_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum-likelihood Yeo-Johnson power of the capped prices."""
-    values = materialize(prepared_prices(spark, folder).select("price_capped")
-                         .where(F.col("price_capped").isNotNull()))
+    values = prepared_prices(spark, folder).select("price_capped").where(F.col("price_capped").isNotNull())
     return _fit_frame(values, power.fit_yeojohnson(values, "price_capped"), "yeojohnson")
 
 
 def yeojohnson_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The capped price under its fitted Yeo-Johnson power."""
-    p = materialize(prepared_prices(spark, folder).select("spices", "price_capped"))
+    p = prepared_prices(spark, folder).select("spices", "price_capped")
     _, lm, _ = power.fit_yeojohnson(p, "price_capped")
     lit = F.lit(lm).cast("double")
     return p.select("spices", "price_capped", power.yeojohnson_column(F.col("price_capped"), lit).alias("price_yj"))
@@ -139,13 +140,13 @@ def yeojohnson_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_dummies(spark: SparkSession, folder: str, drop_first: bool = False) -> DataFrame:
     """The prepared rows with item, market, grade and band replaced by 0/1 indicators."""
-    p = materialize(prepared_prices(spark, folder))
+    p = prepared_prices(spark, folder)
     return dummies(p, list(DUMMY_COLUMNS), drop_first=drop_first)
 
 
 def one_hot_features(spark: SparkSession, folder: str) -> DataFrame:
     """Item, market and grade of each prepared row as one dense 0/1 vector."""
-    p = materialize(prepared_prices(spark, folder).select("spices", "location", "grade"))
+    p = prepared_prices(spark, folder).select("spices", "location", "grade")
     return one_hot(p, ["spices", "location", "grade"])
 
 
@@ -153,13 +154,13 @@ def one_hot_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Automatic-width histogram of the capped price."""
-    p = materialize(prepared_prices(spark, folder).select("price_capped"))
+    p = prepared_prices(spark, folder).select("price_capped")
     return diag.histogram(p, "price_capped")
 
 
 def price_kde(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian kernel density of the capped price on 200 points."""
-    p = materialize(prepared_prices(spark, folder).select("price_capped"))
+    p = prepared_prices(spark, folder).select("price_capped")
     return diag.kde(p, "price_capped")
 
 
@@ -172,7 +173,7 @@ def normal_qq_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def normal_qq_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Probability-plot fit and skewness of the capped, log, Box-Cox and Yeo-Johnson prices."""
-    p = materialize(prepared_prices(spark, folder).select("price_capped"))
+    p = prepared_prices(spark, folder).select("price_capped")
     x = F.col("price_capped")
     _, bc, _ = power.fit_boxcox(p, "price_capped")
     _, yj, _ = power.fit_yeojohnson(p, "price_capped")
@@ -250,14 +251,14 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_price_forecast(spark: SparkSession, folder: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
     """Trend-plus-season forecast of the monthly mean price per item and market."""
-    series = materialize(trends.monthly_series(prepared_prices(spark, folder)))
+    series = trends.monthly_series(prepared_prices(spark, folder))
     return forecast(series, ["spices", "location"], horizon)
 
 
 def forecast_backtest(spark: SparkSession, folder: str, holdout: int = FORECAST_HORIZON) -> DataFrame:
     """Held-out accuracy of the monthly forecast: refit without each series' last
     ``holdout`` months and compare its mean absolute error with a seasonal-naive forecast."""
-    series = materialize(trends.monthly_series(prepared_prices(spark, folder)))
+    series = trends.monthly_series(prepared_prices(spark, folder))
     return backtest(series, ["spices", "location"], holdout)
 
 
