@@ -16,12 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.columns import clean_number, inv_norm_cdf
-from pricewise.operators.ranking import START, exact_quantiles, key_offsets
+from pricewise.operators.ranking import START, exact_quantiles, expand_runs, key_offsets
 from pricewise.operators.stats import attach
 
 KDE_GRID = 200
-# Ranks expanded from one value count per output row before a round-robin spread.
-RANK_CHUNK = 1 << 16
 
 
 def stack_series(df: DataFrame, columns: dict[str, str | Column], value: str = "value") -> DataFrame:
@@ -152,23 +150,14 @@ def ranked_values(long: DataFrame, value: str = "value", by: Sequence[str] = ("s
     group and the group size ``n``.
 
     Values are counted first; each distinct value gets the rank of its first copy from
-    distributed offsets, and its run of ranks is expanded in chunks of ``RANK_CHUNK``
-    that are spread round-robin before expansion.
+    distributed offsets, and its run of ranks is expanded in bounded chunks.
     """
     by = list(by)
     counts = long.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
     located = key_offsets(counts, by, [value], "_cnt")
     totals = counts.groupBy(*by).agg(F.sum("_cnt").alias("n"))
-    located = attach(located, totals, by)
-    chunks = located.select(
-        *by, value, "n", START, "_cnt",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_cnt") - 1) / RANK_CHUNK))).alias("_chunk"),
-    )
-    spread = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
-    first = F.col(START) + F.col("_chunk") * RANK_CHUNK + 1
-    last = F.least(F.col(START) + F.col("_cnt"), first + RANK_CHUNK - 1)
-    return spread.select(*by, value, F.col("n").cast("bigint").alias("n"),
-                         F.explode(F.sequence(first, last)).alias("position"))
+    located = attach(located, totals, by).select(*by, value, F.col("n").cast("bigint").alias("n"), START, "_cnt")
+    return expand_runs(located, START, "_cnt", "position")
 
 
 def plotting_position(position: Column, n: Column) -> Column:

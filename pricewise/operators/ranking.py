@@ -5,9 +5,8 @@ task, and Spark's ``percentile`` aggregate merges every distinct value of a grou
 buffer. Both break when one item, or one repeated value, holds a large share of the rows.
 The operators here work on *key counts* instead:
 
-1. Rows are collapsed to ``(group, value, sub)`` counts with a map-side combining
-   ``groupBy``. ``sub`` is a hash of the whole row; it splits a very common value into
-   ``splits`` keys so that row-level numbering of that value is shared by many tasks.
+1. Rows are collapsed to counts with a map-side combining ``groupBy``: per value for
+   quantiles, per whole row for row ranks (ordered by value, then a hash of the row).
 2. Each group's keys are cut into ``ranges`` value ranges at boundaries taken from a
    mergeable quantile sketch (``percentile_approx``). The boundaries only balance the
    work; results stay exact. They are checkpointed so that every use sees the same cut.
@@ -15,8 +14,8 @@ The operators here work on *key counts* instead:
    group), and a window partitioned by ``(group, range)`` cumulates the keys inside
    each range. Every key then knows the 0-based rank of its first row.
 
-Quantiles read the keys covering the target ranks; row ranks add a row number within a
-``(group, value, sub)`` key, which is at most ``1/splits`` of the rows of one value.
+Quantiles read the keys covering the target ranks; row ranks expand each key's run of
+ranks back into rows, in bounded chunks spread over the cluster.
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ VALUE = "_val"
 SUB = "_sub"
 WEIGHT = "_cnt"
 START = "_start"
+# Ranks expanded from one run per output row before a round-robin spread.
+RANK_CHUNK = 1 << 16
 
 
 def _with_group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -56,7 +57,7 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def key_offsets(keys: DataFrame, by: Sequence[str], order: Sequence[str], weight: str,
-                ranges: int | None = None, accuracy: int = 10000) -> DataFrame:
+                ranges: int | None = None, accuracy: int = 1000) -> DataFrame:
     """Add ``_start``: total weight of the keys before each key in its group, in ``order``.
 
     ``keys`` holds one row per distinct ``(by, order)`` combination with a positive
@@ -148,33 +149,46 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     return stats.select(*cols)
 
 
+def expand_runs(df: DataFrame, start: str, count: str, out: str = "position",
+                chunk: int = RANK_CHUNK) -> DataFrame:
+    """One row per rank of each run ``start + 1 .. start + count``.
+
+    A run is first cut into chunks of at most ``chunk`` ranks, the chunks are spread
+    round-robin over the cluster, and only then expanded, so a run covering a third of
+    all rows is expanded by many tasks.
+    """
+    other = [c for c in df.columns if c not in (start, count)]
+    chunks = df.select(*other, start, count,
+                       F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk))).alias("_chunk"))
+    spread = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    first = F.col(start) + F.col("_chunk") * chunk + 1
+    last = F.least(F.col(start) + F.col(count), first + chunk - 1)
+    return spread.select(*other, F.explode(F.sequence(first, last)).alias(out))
+
+
 def global_rank(df: DataFrame, value: str, by: Sequence[str] = (), position: str = "position",
-                total: str = "total", splits: int | None = None,
-                ranges: int | None = None) -> DataFrame:
+                total: str = "total", ranges: int | None = None) -> DataFrame:
     """Every row with a present ``value`` plus its 1-based ``position`` in value order
     within its group and the group's row ``total``.
 
-    Rows with equal values take consecutive positions in an arbitrary order. Rows with a
-    NULL or NaN value are dropped. No step places more than one value range, or
-    ``1/splits`` of the rows of one value, in a single task.
+    Identical rows are counted together first (a combining ``groupBy`` on every column),
+    ordered by value and a hash of the row, and each run of ranks is expanded back into
+    rows in bounded chunks. Rows with equal values take consecutive positions in an
+    arbitrary order; rows with a NULL or NaN value are dropped. No step places more than
+    one value range, or one chunk of a repeated row, in a single task.
     """
-    spark = df.sparkSession
-    splits = splits or range_count(spark)
     cols = df.columns
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     rows, keys_by = _with_group_keys(rows, by)
-    # The salt is a hash of the whole row, so every evaluation of the input (a retried
-    # task, a second scan) assigns the same salt; a position-based id would not.
-    rows = rows.withColumn(SUB, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(splits)))
-    rows = rows.withColumn(VALUE, F.col(value).cast("double"))
-    counts = rows.groupBy(*keys_by, VALUE, SUB).agg(F.count(F.lit(1)).alias(WEIGHT))
+    counts = rows.groupBy(*keys_by, *[c for c in cols if c not in keys_by]).agg(
+        F.count(F.lit(1)).alias(WEIGHT))
+    counts = counts.withColumn(VALUE, F.col(value).cast("double")).withColumn(
+        SUB, F.xxhash64(*[F.col(c) for c in cols]))
     located = key_offsets(counts, keys_by, [VALUE, SUB], WEIGHT, ranges)
     group_totals = counts.groupBy(*keys_by).agg(F.sum(WEIGHT).alias(total))
-    located = _join_on(located, group_totals, keys_by).drop(WEIGHT)
-    joined = _join_on(rows, located, [*keys_by, VALUE, SUB])
-    in_key = Window.partitionBy(*keys_by, VALUE, SUB).orderBy(F.lit(0))
-    joined = joined.withColumn(position, F.col(START) + F.row_number().over(in_key))
-    return joined.select(*cols, F.col(position).cast("bigint"), F.col(total).cast("bigint"))
+    located = _join_on(located, group_totals, keys_by)
+    expanded = expand_runs(located.select(*cols, total, START, WEIGHT), START, WEIGHT, position)
+    return expanded.select(*cols, F.col(position).cast("bigint"), F.col(total).cast("bigint"))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: dict[str, float],

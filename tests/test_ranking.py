@@ -44,7 +44,7 @@ def test_order_statistics_ignore_partitioning(spark, values, parts):
 def test_global_rank_is_a_permutation_in_value_order(spark):
     rnd = random.Random(3)
     rows = [("a", float(rnd.choice([1, 2, 2, 2, 3, 9]))) for _ in range(500)] + [("a", None)]
-    ranked = global_rank(_frame(spark, rows), "x", splits=4, ranges=3).orderBy("position").collect()
+    ranked = global_rank(_frame(spark, rows), "x", ranges=3).orderBy("position").collect()
     assert [r.position for r in ranked] == list(range(1, 501))
     assert all(r.total == 500 for r in ranked)
     xs = [r.x for r in ranked]
