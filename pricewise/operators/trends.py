@@ -54,13 +54,13 @@ def seasonal_pivot(df: DataFrame, item_col: str = "spices", date_col: str = "pri
                    value: str = "price") -> DataFrame:
     """Item by calendar-month matrix of mean prices, always twelve columns ``m01..m12``.
 
-    The month list is given to ``pivot`` explicitly, so Spark needs no extra job to
-    discover the pivot values and the schema is fixed.
+    Written as twelve conditional averages in one aggregate: a single shuffle on the
+    item, where ``pivot`` would aggregate twice, and a fixed schema with no job to
+    discover the pivot values.
     """
     rows = df.where(F.col(date_col).isNotNull() & F.col(item_col).isNotNull())
-    rows = rows.withColumn("_m", F.month(date_col))
-    wide = rows.groupBy(item_col).pivot("_m", list(MONTHS)).agg(F.avg(clean_number(value)))
-    return wide.select(item_col, *[F.col(str(m)).alias(f"m{m:02d}") for m in MONTHS])
+    month, x = F.month(date_col), clean_number(value)
+    return rows.groupBy(item_col).agg(*[F.avg(F.when(month == m, x)).alias(f"m{m:02d}") for m in MONTHS])
 
 
 def seasonal_series(df: DataFrame, items: Sequence[str], item_col: str = "spices",
