@@ -160,24 +160,10 @@ def most_frequent(df: DataFrame, column: str) -> DataFrame:
     Ties go to the smallest non-NULL value; NULL wins only when it alone has the top count.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("frequency"))
-    best = counts.agg(
-        F.max_by(
-            F.struct(F.col("frequency"), F.col(column).isNotNull().alias("_present"),
-                     F.col(column).alias("value")),
-            F.struct(F.col("frequency"), F.col(column).isNotNull(),
-                     # smaller strings win ties: order by the reverse of the value
-                     F.lit(0)),
-        ).alias("_best")
-    )
-    # max_by cannot order by a descending string; pick the top count first, then the
-    # smallest present value among the tied, falling back to NULL.
-    top = counts.agg(F.max("frequency").alias("_top"))
-    tied = attach(counts, top).where(F.col("frequency") == F.col("_top"))
-    del best
-    return tied.agg(
-        F.coalesce(F.min(F.col(column)), F.lit(None).cast("string")).alias("value"),
-        F.max("frequency").alias("frequency"),
-    )
+    # Order by count, then present before NULL, then the smaller value (negated order key).
+    best = F.min_by(F.struct(F.col(column).alias("value"), F.col("frequency")),
+                    F.struct(-F.col("frequency"), F.col(column).isNull(), F.col(column)))
+    return counts.agg(best.alias("_b")).select("_b.value", "_b.frequency")
 
 
 def mode_value(df: DataFrame, column: str) -> DataFrame:
