@@ -86,7 +86,7 @@ def prepare_prices_from_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the feed parse: lines of listed files, one per key, split on
-# commas outside quotes, unquoted, and judged by the CSV rules.
+# commas outside quotes, unquoted, and checked by the CSV rules.
 FEED_PARSE_SQL = r"""
 WITH listed AS (
   SELECT DISTINCT l.file_name, l.line_no, l.line
@@ -102,7 +102,7 @@ WITH listed AS (
   SELECT *, list_transform(f, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
              THEN replace(x[2:length(x)-1], '""', '"') ELSE x END) AS v
   FROM split
-), judged AS (
+), checked AS (
   SELECT *, trim(v[5], ' ') AS p,
     CASE WHEN odd THEN 'unbalanced quote' WHEN len(f) <> 5 THEN 'field count'
          WHEN NOT (trim(v[5], ' ') IN ('', 'NA', 'N/A', 'NaN', 'null')
@@ -116,11 +116,11 @@ LOAD_PRICE_FEED_SQL = FEED_PARSE_SQL + r"""
 SELECT file_name, line_no, nullif(v[1], '') AS month_yr, nullif(v[2], '') AS spices,
        nullif(v[3], '') AS location, nullif(v[4], '') AS grade,
        CASE WHEN regexp_full_match(p, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(p AS DOUBLE) END AS price
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 """
 
 PRICE_FEED_REJECTS_SQL = FEED_PARSE_SQL + r"""
-SELECT file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
 FEED_FILE_CHECK_SQL = r"""

@@ -96,7 +96,7 @@ def _mode_of(df: DataFrame, column: str) -> Column:
 
 def fit_parameters(kept: DataFrame, as_written: bool = False) -> PreparationParameters:
     """Fit every preparation value on the kept (deduplicated, unfilled) rows."""
-    # Round 1: row count, price extremes and the location mode in one aggregate over a
+    # Pass 1: row count, price extremes and the location mode in one aggregate over a
     # per-location count; exact price order statistics from distributed offsets.
     per_location = kept.groupBy("location").agg(
         F.count(F.lit(1)).alias("_freq"), F.min("price").alias("_min"), F.max("price").alias("_max"))
@@ -120,11 +120,11 @@ def fit_parameters(kept: DataFrame, as_written: bool = False) -> PreparationPara
     capped_min, capped_max = _clip(r1["min"], lo, hi), _clip(r1["max"], lo, hi)
     capped_q1 = _interpolate(_clip(os["q1_a"], lo, hi), _clip(os["q1_b"], lo, hi), n, 0.25)
 
-    # Round 2: the mean of the capped price.
+    # Pass 2: the mean of the capped price.
     capped = cap_column(F.col("price"), lo, hi)
     capped_mean = kept.agg(F.avg(capped).alias("m")).first()["m"]
 
-    # Round 3: the most frequent band.
+    # Pass 3: the most frequent band.
     band = band_column(capped, capped_q1, capped_mean, capped_min if as_written else None)
     band_counts = kept.select(band.alias("_band")).where(F.col("_band").isNotNull()).groupBy("_band").agg(
         F.count(F.lit(1)).alias("_freq"))

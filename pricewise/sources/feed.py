@@ -52,7 +52,7 @@ def _quote_count(text: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse feed lines into typed fields and a verdict.
+    """Parse feed lines into typed fields and an outcome.
 
     Input: rows with ``file_name``, ``line_no`` and ``line``. Output: the same rows minus
     headers and empty lines, with ``text`` (the line without its carriage return), the five
@@ -108,7 +108,7 @@ def feed_rejects(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def split_feed(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Parsed lines of listed files with their verdict, for writing both outputs in one pass."""
+    """Parsed lines of listed files with their outcome, for writing both outputs in one pass."""
     return parse_lines(listed_lines(lines, files))
 
 
