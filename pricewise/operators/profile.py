@@ -100,18 +100,30 @@ def blank_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
-def variance_screen(df: DataFrame, cols: Sequence[str] | None = None, threshold: float = 0.0) -> DataFrame:
+# Leading number of a text value, as a loosely typed database reads text in arithmetic.
+LEADING_NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
+
+
+def variance_screen(df: DataFrame, cols: Sequence[str] | None = None, threshold: float = 0.0,
+                    as_written: bool = False) -> DataFrame:
     """Flag columns with zero or near-zero variance.
 
     Numbers get their population variance over present values; text gets a NULL variance
-    and is judged on its number of distinct values alone.
+    and is screened on its number of distinct values alone. ``as_written=True`` gives text
+    the variance of its leading numbers instead, a value without one counting as 0.
     """
     cols = list(cols or df.columns)
     exprs = []
     for i, c in enumerate(cols):
         numeric = isinstance(df.schema[c].dataType, NumericType)
         present = clean_number(c) if numeric else F.col(c)
-        var = F.var_pop(present) if numeric else F.lit(None).cast("double")
+        if numeric:
+            var = F.var_pop(present)
+        elif as_written:
+            lead = F.regexp_extract(F.col(c), LEADING_NUMBER, 0).try_cast("double")
+            var = F.var_pop(F.when(F.col(c).isNotNull(), F.coalesce(lead, F.lit(0.0))))
+        else:
+            var = F.lit(None).cast("double")
         exprs += [var.alias(f"_v{i}"), F.count_distinct(present).alias(f"_d{i}")]
     wide = df.agg(*exprs)
     entries = []

@@ -255,6 +255,38 @@ def monthly_price_forecast(spark: SparkSession, folder: str, horizon: int = FORE
     return forecast(series, ["spices", "location"], horizon)
 
 
+def yearly_change_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per item and year with the change from the item's previous year present.
+
+    The window runs over the small per-item, per-year table, partitioned by item.
+    """
+    from pyspark.sql import Window
+
+    p = prepared_prices(spark, folder).where(F.col("price_date").isNotNull())
+    yearly = trends.mean_by(p.withColumn("year", F.year("price_date")), ["spices", "year"])
+    prev = Window.partitionBy("spices").orderBy("year")
+    before = F.lag("mean_price").over(prev)
+    return yearly.select(
+        "spices", F.col("year").cast("int"), "n", "mean_price",
+        F.lag("year").over(prev).cast("int").alias("previous_year"),
+        (F.col("mean_price") - before).alias("change"),
+        F.when(before != 0, (F.col("mean_price") - before) / before).alias("change_pct"),
+    )
+
+
+def grade_premium_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per item and grade, relative to the item's mean over all grades.
+
+    A premium above 1 marks a grade that costs more than the item's average lot.
+    """
+    p = prepared_prices(spark, folder).where(F.col("spices").isNotNull() & F.col("grade").isNotNull())
+    by_grade = trends.mean_by(p, ["spices", "grade"])
+    by_item = p.groupBy("spices").agg(F.avg("price").alias("item_mean"))
+    joined = by_grade.join(by_item, "spices")
+    return joined.select("spices", "grade", "n", "mean_price",
+                         F.when(F.col("item_mean") != 0, F.col("mean_price") / F.col("item_mean")).alias("premium"))
+
+
 def forecast_backtest(spark: SparkSession, folder: str, holdout: int = FORECAST_HORIZON) -> DataFrame:
     """Held-out accuracy of the monthly forecast: refit without each series' last
     ``holdout`` months and compare its mean absolute error with a seasonal-naive forecast."""
@@ -384,6 +416,25 @@ SELECT b.series, n::BIGINT AS n, q1, median, q3,
        count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
 FROM b JOIN s ON b.series = s.series GROUP BY b.series, n, q1, median, q3"""
 
+YEARLY_CHANGE_BY_ITEM_SQL = _on_prepared("""
+, y AS (SELECT spices, year(price_date) AS year, count(*) AS n, avg(price) AS mean_price FROM prepared
+        WHERE price_date IS NOT NULL AND spices IS NOT NULL GROUP BY 1, 2)
+SELECT spices, year::INT AS year, n::BIGINT AS n, mean_price,
+       (lag(year) OVER (PARTITION BY spices ORDER BY year))::INT AS previous_year,
+       mean_price - lag(mean_price) OVER (PARTITION BY spices ORDER BY year) AS change,
+       CASE WHEN lag(mean_price) OVER (PARTITION BY spices ORDER BY year) <> 0
+            THEN (mean_price - lag(mean_price) OVER (PARTITION BY spices ORDER BY year))
+                 / lag(mean_price) OVER (PARTITION BY spices ORDER BY year) END AS change_pct
+FROM y""").replace(")\n\n,", "),", 1)
+
+GRADE_PREMIUM_BY_ITEM_SQL = _on_prepared("""
+, r AS (SELECT * FROM prepared WHERE spices IS NOT NULL AND grade IS NOT NULL),
+g AS (SELECT spices, grade, count(*) AS n, avg(price) AS mean_price FROM r GROUP BY 1, 2),
+i AS (SELECT spices, avg(price) AS item_mean FROM r GROUP BY 1)
+SELECT g.spices, grade, n::BIGINT AS n, mean_price,
+       CASE WHEN item_mean <> 0 THEN mean_price / item_mean END AS premium
+FROM g JOIN i ON g.spices = i.spices""").replace(")\n\n,", "),", 1)
+
 ONE_HOT_LEVEL_COUNT_SQL = _on_prepared("""
 SELECT (SELECT count(DISTINCT spices) + max(CASE WHEN spices IS NULL THEN 1 ELSE 0 END) FROM prepared)
      + (SELECT count(DISTINCT location) + max(CASE WHEN location IS NULL THEN 1 ELSE 0 END) FROM prepared)

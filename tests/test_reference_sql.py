@@ -61,6 +61,8 @@ PAIRS = {
     "yearly_trend_by_item": (prepared_jobs.yearly_trend_by_item, prepared_jobs.YEARLY_TREND_BY_ITEM_SQL),
     "monthly_series": (prepared_jobs.monthly_series, prepared_jobs.MONTHLY_SERIES_SQL),
     "box_stats": (prepared_jobs.box_stats, prepared_jobs.BOX_STATS_SQL),
+    "yearly_change_by_item": (prepared_jobs.yearly_change_by_item, prepared_jobs.YEARLY_CHANGE_BY_ITEM_SQL),
+    "grade_premium_by_item": (prepared_jobs.grade_premium_by_item, prepared_jobs.GRADE_PREMIUM_BY_ITEM_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")

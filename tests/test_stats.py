@@ -56,3 +56,14 @@ def test_modal_year_counts_years_or_periods(spark):
     df = _col(spark, ["01-01-2019", "01-02-2019", "01-03-2020", "01-03-2020", None, "9"])
     assert sorted(tuple(r) for r in stats.modal_year(df, "c").collect()) == [("19", 2), ("20", 2)]
     assert [tuple(r) for r in stats.modal_year(df, "c", as_written=True).collect()] == [("20", 2)]
+
+
+def test_variance_screen_text_as_written(spark):
+    from pricewise.operators.profile import variance_screen
+
+    df = spark.createDataFrame([("12abc", 1.0), ("x", 1.0), (" 4", 1.0), (None, 1.0)], "t string, p double")
+    default = {r.column_name: r for r in variance_screen(df).collect()}
+    assert default["t"].variance is None and default["t"].constant is False
+    assert default["p"].constant is True
+    loose = {r.column_name: r for r in variance_screen(df, as_written=True).collect()}
+    assert loose["t"].variance == pytest.approx(np.var([12.0, 0.0, 4.0]))
