@@ -25,7 +25,6 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise import PRICE_COLUMNS
 from pricewise.functions.columns import parse_period
 from pricewise.operators.features import STAT_LABELS
 from pricewise.operators.profile import drop_all_duplicates
@@ -180,9 +179,14 @@ def apply_parameters(kept: DataFrame, p: PreparationParameters, as_written: bool
 
 def prepare(df: DataFrame, as_written: bool = False) -> tuple[DataFrame, PreparationParameters]:
     """Prepared rows and the fitted parameters for a table with the five price columns."""
+    prepared, params, _ = _prepare_with_kept(df, as_written)
+    return prepared, params
+
+
+def _prepare_with_kept(df: DataFrame, as_written: bool = False):
     kept = materialize(unique_rows(df))
     params = fit_parameters(kept, as_written)
-    return apply_parameters(kept, params, as_written), params
+    return apply_parameters(kept, params, as_written), params, kept
 
 
 def parameters_frame(kept: DataFrame, params: PreparationParameters) -> DataFrame:
@@ -216,8 +220,9 @@ __all__ = [
 ]
 
 
-# Prepared tables stored in this process, by input snapshot.
-_STORED: dict[tuple, tuple[str, PreparationParameters]] = {}
+# Prepared tables stored in this process, by input snapshot: the table's path, its
+# parameters and the checkpointed deduplicated rows it was built from.
+_STORED: dict[tuple, tuple[str, PreparationParameters, DataFrame]] = {}
 
 
 def input_snapshot(df: DataFrame) -> tuple:
@@ -243,9 +248,16 @@ def stored_prepared(df: DataFrame) -> tuple[DataFrame, PreparationParameters]:
     spark = df.sparkSession
     key = (spark.sparkContext.applicationId, input_snapshot(df))
     if key not in _STORED:
-        prepared, params = prepare(df)
+        prepared, params, kept = _prepare_with_kept(df)
         path = output_path(spark, "prepared_prices")
         write_prepared(prepared, path)
-        _STORED[key] = (path, params)
-    path, params = _STORED[key]
+        _STORED[key] = (path, params, kept)
+    path, params, _ = _STORED[key]
     return spark.read.parquet(path), params
+
+
+def stored_unique_rows(df: DataFrame) -> DataFrame:
+    """The checkpointed deduplicated rows behind the stored prepared table of ``df``."""
+    stored_prepared(df)
+    key = (df.sparkSession.sparkContext.applicationId, input_snapshot(df))
+    return _STORED[key][2]

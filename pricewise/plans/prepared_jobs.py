@@ -17,16 +17,14 @@ from pricewise.operators.forecast import backtest, forecast
 from pricewise.operators.profile import missing_profile
 from pricewise.plans.prepare import (
     PREPARED_COLUMNS,
-    apply_parameters,
     cap_column,
-    fit_parameters,
     parameters_frame,
     prepare,
     stored_prepared,
-    unique_rows,
+    stored_unique_rows,
     write_prepared,
 )
-from pricewise.session import materialize, output_path
+from pricewise.session import output_path
 from pricewise.sources.tables import read_prices
 
 # Items followed by the seasonal series report.
@@ -72,7 +70,7 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of the price before and after capping, on the deduplicated rows."""
     prices = read_prices(spark, folder)
     _, params = stored_prepared(prices)
-    kept = materialize(unique_rows(prices))
+    kept = stored_unique_rows(prices)
     long = diag.stack_series(kept, {"price": "price",
                                     "price_capped": cap_column(F.col("price"), params.lo, params.hi)})
     return diag.box_stats(long, "value")
@@ -108,30 +106,48 @@ def _positive_capped(p: DataFrame) -> DataFrame:
     return p.select("price_capped").where(F.col("price_capped") > 0)
 
 
+# Fitted powers of the capped price, per stored prepared table.
+_POWERS: dict[tuple, tuple] = {}
+
+
+def fitted_power(spark: SparkSession, folder: str, kind: str) -> tuple[DataFrame, tuple]:
+    """The prepared rows and the ``(n, lambda, loglik)`` fit of ``kind`` ('boxcox' or
+    'yeojohnson') on their capped price, fitted once per stored prepared table."""
+    p = prepared_prices(spark, folder)
+    key = (tuple(sorted(p.inputFiles())), kind)
+    if key not in _POWERS:
+        if kind == "boxcox":
+            _POWERS[key] = power.fit_boxcox(_positive_capped(p), "price_capped")
+        else:
+            values = p.select("price_capped").where(F.col("price_capped").isNotNull())
+            _POWERS[key] = power.fit_yeojohnson(values, "price_capped")
+    return p, _POWERS[key]
+
+
 def boxcox_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum-likelihood Box-Cox power of the positive capped prices."""
-    values = _positive_capped(prepared_prices(spark, folder))
-    return _fit_frame(values, power.fit_boxcox(values, "price_capped"), "boxcox")
+    p, fit = fitted_power(spark, folder, "boxcox")
+    return _fit_frame(_positive_capped(p), fit, "boxcox")
 
 
 def boxcox_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The capped price under its fitted Box-Cox power."""
-    p = prepared_prices(spark, folder).select("spices", "price_capped")
-    _, lm, _ = power.fit_boxcox(p, "price_capped")
+    p, (_, lm, _) = fitted_power(spark, folder, "boxcox")
+    p = p.select("spices", "price_capped")
     lit = F.lit(lm).cast("double")
     return p.select("spices", "price_capped", power.boxcox_column(F.col("price_capped"), lit).alias("price_boxcox"))
 
 
 def yeojohnson_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum-likelihood Yeo-Johnson power of the capped prices."""
-    values = prepared_prices(spark, folder).select("price_capped").where(F.col("price_capped").isNotNull())
-    return _fit_frame(values, power.fit_yeojohnson(values, "price_capped"), "yeojohnson")
+    p, fit = fitted_power(spark, folder, "yeojohnson")
+    return _fit_frame(p.select("price_capped").where(F.col("price_capped").isNotNull()), fit, "yeojohnson")
 
 
 def yeojohnson_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The capped price under its fitted Yeo-Johnson power."""
-    p = prepared_prices(spark, folder).select("spices", "price_capped")
-    _, lm, _ = power.fit_yeojohnson(p, "price_capped")
+    p, (_, lm, _) = fitted_power(spark, folder, "yeojohnson")
+    p = p.select("spices", "price_capped")
     lit = F.lit(lm).cast("double")
     return p.select("spices", "price_capped", power.yeojohnson_column(F.col("price_capped"), lit).alias("price_yj"))
 
@@ -173,10 +189,10 @@ def normal_qq_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def normal_qq_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Probability-plot fit and skewness of the capped, log, Box-Cox and Yeo-Johnson prices."""
-    p = prepared_prices(spark, folder).select("price_capped")
+    p, (_, bc, _) = fitted_power(spark, folder, "boxcox")
+    _, (_, yj, _) = fitted_power(spark, folder, "yeojohnson")
+    p = p.select("price_capped")
     x = F.col("price_capped")
-    _, bc, _ = power.fit_boxcox(p, "price_capped")
-    _, yj, _ = power.fit_yeojohnson(p, "price_capped")
     series = {
         "capped": x,
         "log": log_transform(x),
@@ -294,8 +310,6 @@ def forecast_backtest(spark: SparkSession, folder: str, holdout: int = FORECAST_
     return backtest(series, ["spices", "location"], holdout)
 
 
-__all__ = ["apply_parameters"]
-
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The prepared rows over a view named ``spice_prices``, and the jobs built on them.
