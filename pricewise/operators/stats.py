@@ -15,20 +15,31 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.columns import clean_number
 from pricewise.operators.ranking import _join_on, exact_quantiles
+from pricewise.session import materialize
 
 
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add per-group statistics to every row.
 
-    Whole-table statistics are one row, so that side is broadcast; grouped statistics are
-    joined null-safely on ``by`` and adaptive execution picks the join strategy from their
+    Whole-table statistics are a single row: it is computed once and added as literals,
+    so the rows pass through one projection with no join. Grouped statistics are joined
+    null-safely on ``by`` and adaptive execution picks the join strategy from their
     measured size.
     """
     if not by:
-        return df.crossJoin(F.broadcast(stats))
+        return with_values(df, stats)
     return _join_on(df, stats, by, "left")
 
 
+def with_values(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add the columns of a one-row ``stats`` DataFrame to ``df`` as literals (NULL when
+    ``stats`` has no row)."""
+    row = stats.first()
+    cols = [F.lit(row[f.name] if row is not None else None).cast(f.dataType).alias(f.name)
+            for f in stats.schema.fields]
+    return df.select("*", *cols)
+
+
 def _shape(n: Column, m2: Column, g1: Column, g2: Column) -> dict[str, Column]:
     nd = n.cast("double")
     skew_adj = F.when(n > 2, g1 * F.sqrt(nd * (nd - 1)) / (nd - 2))
@@ -84,14 +95,14 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
         F.min(x).alias("min"), F.max(x).alias("max"),
     )
     quarts = exact_quantiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by).drop("n")
-    return _join_on(basic, quarts, by) if by else basic.crossJoin(quarts)
+    return _join_on(basic, quarts, by) if by else with_values(basic, quarts)
 
 
 def price_moments_table(df: DataFrame, value: str = "price") -> DataFrame:
     """One row: moments in both conventions plus interpolated quartiles."""
     m = moments(df, value)
     q = exact_quantiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
-    both = m.crossJoin(F.broadcast(q))
+    both = with_values(m, q)
     return both.select(
         F.col("n").cast("bigint"), "mean", "min", "max", "price_range", "q1", "median", "q3",
         "var_pop", "var_samp", "sd_pop", "sd_samp", "skew_pop", "skew_adj", "kurt_pop",
@@ -143,13 +154,14 @@ def group_moments(df: DataFrame, value: str, by: Sequence[str], as_written: bool
 def modes(df: DataFrame, column: str, numeric: bool = False) -> DataFrame:
     """Every value tied for the highest frequency (NULL and NaN ignored) with its count.
 
-    Counting is a map-side combining ``groupBy``; only the single highest count is
-    broadcast back, so a very common value never lands in one task as raw rows.
+    Counting is a map-side combining ``groupBy``, checkpointed once; the highest count
+    is read from it and applied as a literal filter, so a very common value never lands
+    in one task as raw rows.
     """
     x = clean_number(column) if numeric else F.col(column)
-    counts = df.select(x.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
+    counts = materialize(df.select(x.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("frequency")
-    )
+    ))
     top = counts.agg(F.max("frequency").alias("_top"))
     return attach(counts, top).where(F.col("frequency") == F.col("_top")).drop("_top")
 
@@ -186,10 +198,10 @@ def modal_year(df: DataFrame, column: str = "month_yr", as_written: bool = False
     rows = df.where(text.isNotNull() & (F.length(text) >= 2))
     year = F.substring(text, -2, 2)
     if not as_written:
-        counts = rows.groupBy(year.alias("year_2d")).agg(F.count(F.lit(1)).alias("frequency"))
+        counts = materialize(rows.groupBy(year.alias("year_2d")).agg(F.count(F.lit(1)).alias("frequency")))
         top = counts.agg(F.max("frequency").alias("_top"))
         return attach(counts, top).where(F.col("frequency") == F.col("_top")).drop("_top")
-    per_period = rows.groupBy(text.alias("_period")).agg(F.count(F.lit(1)).alias("frequency"))
+    per_period = materialize(rows.groupBy(text.alias("_period")).agg(F.count(F.lit(1)).alias("frequency")))
     top = per_period.agg(F.max("frequency").alias("_top"))
     best = attach(per_period, top).where(F.col("frequency") == F.col("_top"))
     return best.select(F.substring("_period", -2, 2).alias("year_2d"), "frequency").distinct()
