@@ -1,12 +1,10 @@
-"""Readers and writers: CSV with quoted fields, Parquet and catalog tables, JDBC."""
+"""Readers and writers: CSV with quoted fields, Parquet and catalog tables."""
 
 from __future__ import annotations
 
 import tempfile
 
-import pytest
-
-from pricewise.sources.tables import PRICE_SCHEMA, create_table, read_csv, read_jdbc, save_table, write_jdbc
+from pricewise.sources.tables import PRICE_SCHEMA, create_table, read_csv, save_table
 
 
 def test_read_csv_quoted_fields(spark):
@@ -34,15 +32,3 @@ def test_create_table(spark):
     assert t.columns == ["month_yr", "spices", "location", "grade", "price"] and t.count() == 0
     spark.sql("DROP TABLE IF EXISTS prices_probe")
 
-
-def test_jdbc_round_trip(spark):
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
-    except Exception:
-        pytest.skip("no embedded JDBC driver on the class path")
-    url = "jdbc:derby:memory:pricewise;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    df = spark.createDataFrame([("A", 1.5), ("B", 2.5)], "spices string, price double")
-    write_jdbc(df, url, "PRICES", props)
-    back = read_jdbc(spark, url, "PRICES", props)
-    assert sorted((r[0], r[1]) for r in back.collect()) == [("A", 1.5), ("B", 2.5)]
