@@ -35,6 +35,8 @@ WEIGHT = "_cnt"
 START = "_start"
 # Ranks expanded from one run per output row before a round-robin spread.
 RANK_CHUNK = 1 << 16
+# Keys a group needs before it is cut into another value range (automatic cut only).
+KEYS_PER_RANGE = 1 << 18
 
 
 def _with_group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -62,17 +64,29 @@ def key_offsets(keys: DataFrame, by: Sequence[str], order: Sequence[str], weight
 
     ``keys`` holds one row per distinct ``(by, order)`` combination with a positive
     ``weight``; the first ``order`` column must be numeric (it drives the range cut).
+    Without ``ranges``, each group is cut into at most one range per shuffle partition
+    and about one per ``KEYS_PER_RANGE`` keys; an explicit ``ranges`` cuts every group
+    into that many.
     """
     spark = keys.sparkSession
+    auto = ranges is None
     ranges = ranges or range_count(spark)
     by = list(by)
     lead = order[0]
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         bounds = keys.groupBy(*by).agg(
-            F.percentile_approx(F.col(lead), probs, accuracy).alias("_bounds")
+            F.percentile_approx(F.col(lead), probs, accuracy).alias("_bounds"),
+            F.count(F.lit(1)).alias("_keys"),
         )
-        bounds = materialize(bounds)
+        if auto:
+            # A group gets about one range per KEYS_PER_RANGE keys: keep every step-th
+            # bound, so small groups skip the cut and large ones keep all ranges.
+            need = F.greatest(F.lit(1), F.ceil(F.col("_keys") / F.lit(KEYS_PER_RANGE)))
+            step = F.ceil(F.lit(ranges) / need)
+            bounds = bounds.withColumn(
+                "_bounds", F.filter(F.col("_bounds"), lambda b, i: (i + 1) % step == 0))
+        bounds = materialize(bounds.drop("_keys"))
         cut = _join_on(keys, bounds, by)
         cut = cut.withColumn(
             "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(lead)))

@@ -49,3 +49,25 @@ def test_global_rank_is_a_permutation_in_value_order(spark):
     assert all(r.total == 500 for r in ranked)
     xs = [r.x for r in ranked]
     assert xs == sorted(xs)
+
+
+def test_automatic_cut_sized_per_group(spark, monkeypatch):
+    from pricewise.operators import ranking
+
+    # A tiny per-range key budget, so the large group is cut and the small ones are not.
+    monkeypatch.setattr(ranking, "KEYS_PER_RANGE", 50)
+    rnd = random.Random(11)
+    rows = [("big", float(rnd.randint(0, 2000))) for _ in range(3000)] + [("big", 7.0)] * 900
+    rows += [("mid", float(i % 120)) for i in range(300)] + [("one", 5.0), (None, 1.0), (None, 2.0)]
+    got = {r.g: r for r in exact_quantiles(_frame(spark, rows, 5), "x", {"q1": 0.25, "med": 0.5, "q3": 0.9},
+                                           ["g"]).collect()}
+    for g in ("big", "mid", "one", None):
+        xs = np.array([x for k, x in rows if k == g])
+        assert got[g].n == len(xs)
+        for name, p in (("q1", 0.25), ("med", 0.5), ("q3", 0.9)):
+            assert abs(got[g][name] - np.quantile(xs, p)) < 1e-9
+    ranked = global_rank(_frame(spark, rows, 5), "x", ["g"]).collect()
+    for g in ("big", "mid"):
+        mine = sorted((r.position, r.x) for r in ranked if r.g == g)
+        assert [p for p, _ in mine] == list(range(1, len(mine) + 1))
+        assert [x for _, x in mine] == sorted(x for k, x in rows if k == g)
