@@ -36,7 +36,7 @@ START = "_start"
 # Ranks expanded from one run per output row before a round-robin spread.
 RANK_CHUNK = 1 << 16
 # Keys a group needs before it is cut into another value range (automatic cut only).
-KEYS_PER_RANGE = 1 << 18
+KEYS_PER_RANGE = 1 << 12
 
 
 def _with_group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
