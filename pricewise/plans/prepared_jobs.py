@@ -314,7 +314,7 @@ def forecast_backtest(spark: SparkSession, folder: str, holdout: int = FORECAST_
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The prepared rows over a view named ``spice_prices``, and the jobs built on them.
 
-PREPARED_PRICES_SQL = """WITH p AS (
+_PREPARATION_STEPS = """WITH p AS (
   SELECT month_yr, spices, location, grade, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
   FROM spice_prices),
 kept AS (SELECT month_yr, spices, location, grade, price FROM p
@@ -324,7 +324,8 @@ q AS (SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS med,
 f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, med FROM q),
 c AS (SELECT kept.*, CASE WHEN price > hi THEN hi WHEN price < lo THEN lo ELSE price END AS capped
       FROM kept, f),
-e AS (SELECT quantile_cont(capped, 0.25) AS cq1, avg(capped) AS cmean FROM c),
+e AS (SELECT min(capped) AS cmin, quantile_cont(capped, 0.25) AS cq1, avg(capped) AS cmean,
+             max(capped) AS cmax FROM c),
 b AS (SELECT c.*, CASE WHEN capped IS NULL THEN NULL WHEN capped <= cq1 THEN 'low'
                        WHEN capped <= cmean THEN 'medium' ELSE 'high' END AS band FROM c, e),
 lm AS (SELECT location FROM kept WHERE location IS NOT NULL GROUP BY location
@@ -335,7 +336,9 @@ filled AS (
          coalesce(price, (SELECT med FROM f)) AS price,
          coalesce(capped, (SELECT cmean FROM e)) AS price_capped,
          coalesce(band, (SELECT band FROM bm)) AS price_band FROM b),
-nm AS (SELECT min(price_capped) AS nmin, max(price_capped) AS nmax FROM filled)
+nm AS (SELECT min(price_capped) AS nmin, max(price_capped) AS nmax FROM filled)"""
+
+PREPARED_PRICES_SQL = _PREPARATION_STEPS + """
 SELECT month_yr, spices, location, grade, price, price_capped, price_band,
        CASE WHEN nmax > nmin THEN (price_capped - nmin) / (nmax - nmin) END AS price_norm,
        CASE WHEN regexp_full_match(month_yr, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
@@ -349,6 +352,13 @@ def _on_prepared(body: str) -> str:
 
 PREPARE_PRICES_SQL = PREPARED_PRICES_SQL
 
+PREPARATION_PARAMETERS_SQL = _PREPARATION_STEPS + """
+SELECT (SELECT count(*) FROM kept)::BIGINT AS rows_kept, q.q1, q.q3, f.lo, f.hi,
+       e.cmin AS capped_min, e.cq1 AS capped_q1, e.cmean AS capped_mean, e.cmax AS capped_max,
+       f.med AS price_median, (SELECT location FROM lm) AS location_mode,
+       (SELECT band FROM bm) AS band_mode, nm.nmin AS norm_min, nm.nmax AS norm_max
+FROM q, f, e, nm"""
+
 PREPARED_MISSING_COUNTS_SQL = _on_prepared("""
 SELECT 'month_yr' AS column_name, count(*) FILTER (WHERE month_yr IS NULL)::BIGINT AS missing FROM prepared
 UNION ALL SELECT 'spices', count(*) FILTER (WHERE spices IS NULL) FROM prepared
