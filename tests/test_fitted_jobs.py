@@ -228,3 +228,37 @@ def test_backtest_by_refitting_each_series(spark, data_root, folder_name):
                 assert a is None, key
             else:
                 assert a == pytest.approx(b, rel=1e-6, abs=1e-6), key
+
+
+# ---------------------------------------------------------------- indicator encoding
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_dummies_decode_back_to_the_prepared_rows(spark, data_root, folder_name):
+    """Exact round trip: each indicator block decodes to the original text value."""
+    from collections import Counter
+
+    folder = f"{data_root}/{folder_name}"
+    coded = list(prepared_jobs.DUMMY_COLUMNS)
+    source = prepared_jobs.prepared_prices(spark, folder)
+    keep = [c for c in source.columns if c not in coded]
+    original = [r.asDict() for r in source.collect()]
+    levels = {c: sorted({r[c] for r in original if r[c] is not None}) for c in coded}
+    out = prepared_jobs.price_dummies(spark, folder)
+    assert out.columns[:len(keep)] == keep
+    indicator_cols = out.columns[len(keep):]
+    assert len(indicator_cols) == sum(len(v) for v in levels.values())
+    blocks, i = {}, 0
+    for c in coded:
+        blocks[c] = list(zip(indicator_cols[i:i + len(levels[c])], levels[c]))
+        i += len(levels[c])
+    decoded = Counter()
+    for r in out.collect():
+        row = tuple(r[c] for c in keep)
+        values = []
+        for c in coded:
+            hits = [level for name, level in blocks[c] if r[name] == 1]
+            assert all(r[name] in (0, 1) for name, _ in blocks[c])
+            assert len(hits) <= 1
+            values.append(hits[0] if hits else None)
+        decoded[row + tuple(values)] += 1
+    assert decoded == Counter(tuple(r[c] for c in keep + coded) for r in original)
