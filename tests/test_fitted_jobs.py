@@ -262,3 +262,43 @@ def test_dummies_decode_back_to_the_prepared_rows(spark, data_root, folder_name)
             values.append(hits[0] if hits else None)
         decoded[row + tuple(values)] += 1
     assert decoded == Counter(tuple(r[c] for c in keep + coded) for r in original)
+
+
+def test_yeojohnson_prices_apply_the_fit(spark, case):
+    folder, _ = case
+    lm = prepared_jobs.yeojohnson_fit(spark, folder).first()["lambda"]
+    rows = prepared_jobs.yeojohnson_prices(spark, folder).collect()
+    assert rows
+    for r in rows:
+        x = r.price_capped
+        if lm is None or x is None or math.isnan(x):
+            assert r.price_yj is None or math.isnan(r.price_yj)
+        else:
+            want = float(_yeojohnson(np.array([x]), lm)[0])
+            assert math.isclose(r.price_yj, want, rel_tol=1e-9, abs_tol=1e-9), (x, r.price_yj, want)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_one_hot_decodes_back_to_the_prepared_rows(spark, data_root, folder_name):
+    """Exact round trip: one 1.0 per block, at the position of the row's level (NULL last)."""
+    from collections import Counter
+
+    folder = f"{data_root}/{folder_name}"
+    cols = ["spices", "location", "grade"]
+    original = [tuple(r) for r in prepared_jobs.prepared_prices(spark, folder).select(*cols).collect()]
+    levels = []
+    for i in range(len(cols)):
+        present = sorted({r[i] for r in original if r[i] is not None})
+        levels.append(present + ([None] if any(r[i] is None for r in original) else []))
+    decoded = Counter()
+    for r in prepared_jobs.one_hot_features(spark, folder).collect():
+        v, start, row = r.features, 0, []
+        assert len(v) == sum(len(lv) for lv in levels)
+        for lv in levels:
+            block = v[start:start + len(lv)]
+            assert sorted(block) == [0.0] * (len(lv) - 1) + [1.0]
+            row.append(lv[block.index(1.0)])
+            start += len(lv)
+        assert tuple(row) == (r.spices, r.location, r.grade)
+        decoded[tuple(row)] += 1
+    assert decoded == Counter(original)

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from compare import check
+import duckdb
+
+from compare import check, compare
 from pricewise.plans import feed_jobs, prepared_jobs, price_jobs
 from pricewise.streaming import monthly_means
 
@@ -85,3 +87,21 @@ def test_monthly_means_batch_equals_reference(spark, small):
 
     df = monthly_means.batch_monthly_means(read_prices(spark, small))
     assert not check(df, monthly_means.STREAM_ITEM_MONTHLY_MEANS_SQL, small, rel=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_preparation_is_the_preparation_of_the_loaded_rows(spark, data_root, folder):
+    """The feed-prepared table equals the preparation SQL run over the feed-load SQL."""
+    path = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ("price_feed_lines", "feed_files"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    con.execute("CREATE VIEW spice_prices AS SELECT month_yr, spices, location, grade, price FROM ("
+                + feed_jobs.LOAD_PRICE_FEED_SQL + ")")
+    want = con.execute(prepared_jobs.PREPARE_PRICES_SQL).fetchall()
+    names = [d[0] for d in con.description]
+    got = feed_jobs.prepare_prices_from_feed(spark, path)
+    assert got.columns == names
+    assert len(want) > 0
+    problems = compare([tuple(r) for r in got.collect()], want, rel=1e-7, abs_tol=1e-7)
+    assert not problems, problems
