@@ -2,9 +2,10 @@
 
 Every string of ``SPAN`` bytes is assigned to its anchor, the short gram in it with the smallest
 hash; neighbouring strings mostly share one. Equal strings have equal anchors, so whole runs of strings
-are compared by one hash, and only where the runs around equal anchors differ (at the edges of a
-repeated passage) are single strings compared. A shuffle carries one row per run, about a fortieth of
-the bytes, and never the strings themselves.
+are compared by one hash. Only where the runs around equal anchors differ (at the edges of a repeated
+passage) are groups of ``GROUP`` neighbouring strings compared in the same way, by the core that they share
+and the few bytes on both sides of it, and only where these differ the single strings. A shuffle carries
+one row per run, about a fortieth of the bytes, and never the strings themselves.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pricewise.llm.tables import read_corpus, stored
 from pricewise.llm.text_hashing import mix, powers, slices, utf8_bytes
 
 SPAN = 100
-GRAM = 24
+GRAM = 16
+#: Neighbouring strings compared at once; the bytes beside their core fit into one long.
+GROUP = 8
 SLICE = 1 << 22
 _LETTERS = mix(np.arange(1, 257))
 
@@ -51,9 +54,12 @@ def anchors(grams: np.ndarray, width: int) -> np.ndarray:
 
 
 def span_runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of span starts with one anchor: row, start in the row, length, hash of the anchor, hash of the run."""
+    """Runs of span starts with one anchor: row, place, hash of the anchor, hash of the run.
+
+    A place packs the start in the row, the offset of the anchor from there, and the number of spans.
+    """
     if len(data) < SPAN:
-        return {k: np.zeros(0, np.int64) for k in ("row", "start", "length", "anchor", "run")}
+        return {k: np.zeros(0, np.int64) for k in ("row", "place", "anchor", "run")}
     hashes = SpanHashes(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = hashes.of(at, at + GRAM)
@@ -64,41 +70,55 @@ def span_runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     first = np.flatnonzero(new)
     length = np.add.reduceat(inside.astype(np.int64), first) if len(first) else first
     row, place = row[first], place[first]
-    run = mix(hashes.of(first, first + length + SPAN - 1) + ((place - first) * 256 + length).astype(np.uint64))
-    return {"row": row, "start": first - offsets[row], "length": length, "anchor": grams[place].view(np.int64), "run": run.view(np.int64)}
+    shape = (place - first) * 256 + length
+    run = mix(hashes.of(first, first + length + SPAN - 1) + shape.astype(np.uint64))
+    return {"row": row, "place": (first - offsets[row]) * 65536 + shape, "anchor": grams[place].view(np.int64), "run": run.view(np.int64)}
+
+
+def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, offset of the anchor, and number of spans."""
+    return places >> 16, places >> 8 & 255, places & 255
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs; one that its own batch has seen before needs no comparison and has its place negated."""
     for batch in batches:
         for part in slices(batch, "text", SLICE):
             found = span_runs(*utf8_bytes(part["text"]))
+            place, anchor, run = found["place"], found["anchor"], found["run"]
             ids, keys = part["doc"].to_numpy()[found["row"]], part["row_key"].to_numpy()[found["row"]]
-            order = np.lexsort((found["start"], keys, ids, found["run"], found["anchor"]))
-            same = (np.diff(found["anchor"][order]) == 0) & (np.diff(found["run"][order]) == 0)
-            lead = np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(order)), 0)) if len(order) else order
+            order = np.lexsort((place, keys, ids, run, anchor))
+            same = (np.diff(anchor[order]) == 0) & (np.diff(run[order]) == 0)
+            lead = order[np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(order)), 0))] if len(order) else order
             again = np.zeros(len(order), bool)
-            again[order] = (ids[order] != ids[order][lead]) | (keys[order] != keys[order][lead]) | (found["start"][order] != found["start"][order][lead])
-            # A run that its own task has seen before needs no comparison: any key spreads it evenly.
-            anchor = np.where(again, mix(keys.view(np.uint64) + found["start"].astype(np.uint64)).view(np.int64), found["anchor"])
-            yield pa.record_batch({"anchor": anchor, "run": found["run"], "doc": ids, "row_key": keys, "start": found["start"],
-                                   "length": pa.array(found["length"], pa.int32()), "again": again})
+            again[order] = (ids[order] != ids[lead]) | (keys[order] != keys[lead]) | (place[order] != place[lead])
+            spread = mix(keys.view(np.uint64) + place.astype(np.uint64)).view(np.int64)
+            yield pa.record_batch({"anchor": np.where(again, spread, anchor), "run": run, "doc": ids, "row_key": keys, "place": np.where(again, ~place, place)})
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The single spans of the listed runs of each text."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of neighbouring spans in the listed runs: hash of the core, bytes to the left and right of it, start, first and last span."""
     for batch in batches:
         for part in slices(batch, "text", SLICE):
             data, offsets = utf8_bytes(part["text"])
-            runs = part["runs"].flatten()
-            begin, length = runs.field("start").to_numpy(), runs.field("length").to_numpy()
+            begin, anchor, length = unpacked(part["runs"].flatten().to_numpy())
             row = np.repeat(np.arange(len(part)), np.diff(part["runs"].offsets.to_numpy()))
-            ends = np.cumsum(length)
-            each = np.repeat(np.arange(len(row)), length)
-            start = begin[each] + np.arange(len(each)) - (ends - length)[each]
+            before = -anchor % GROUP  # groups lie at fixed distances from the anchor
+            count = -(-(before + length) // GROUP)
+            each = np.repeat(np.arange(len(row)), count)
+            start = (begin - before)[each] + GROUP * (np.arange(len(each)) - (np.cumsum(count) - count)[each])
             row = row[each]
-            at = offsets[row] + start
-            yield pa.record_batch({"span": SpanHashes(data).of(at, at + SPAN).view(np.int64), "doc": part["doc"].to_numpy()[row],
-                                   "row_key": part["row_key"].to_numpy()[row], "start": start})
+            low, high = np.maximum(0, -start), np.minimum(GROUP - 1, np.diff(offsets)[row] - SPAN - start)
+            sides = []
+            for side in (0, SPAN):
+                own = np.zeros(len(start), np.int64)
+                for k in range(side, side + GROUP - 1):
+                    inside = (start + k >= 0) & (start + k < np.diff(offsets)[row])
+                    own = own << 8 | np.where(inside, data[np.clip(offsets[row] + start + k, 0, len(data) - 1)], 0)
+                sides.append(own)
+            core = SpanHashes(data).of(offsets[row] + start + GROUP - 1, offsets[row] + start + SPAN)
+            yield pa.record_batch({"core": core.view(np.int64), "before": sides[0], "after": sides[1], "doc": part["doc"].to_numpy()[row],
+                                   "row_key": part["row_key"].to_numpy()[row], "place": (start + GROUP) * 65536 + low * 256 + high})
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +129,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.zeros(0, np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
             if runs.is_valid:
-                start, length = (runs.values.field(k).to_numpy() for k in ("start", "length"))
+                start, _, length = unpacked(runs.values.to_numpy())
                 np.add.at(edges, start, 1)
                 np.add.at(edges, start + length + SPAN - 1, -1)
             covered = np.cumsum(edges[:-1]) > 0
@@ -124,7 +144,15 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _listed(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    return runs.groupBy("row_key").agg(F.collect_list("place").alias("runs"))
+
+
+def _judged(rows: DataFrame, shared: str, whole: str) -> DataFrame:
+    """Mark rows whose ``shared`` and ``whole`` values occur earlier, and first ones that share the former only with others."""
+    place = F.struct("doc", "row_key", "place")
+    within = Window.partitionBy(shared)
+    return (rows.withColumn("repeated", F.min(place).over(Window.partitionBy(shared, whole)) < place)
+            .withColumn("edge", ~F.col("repeated") & (F.min(whole).over(within) < F.max(whole).over(within))))
 
 
 def remove_repeats(docs: DataFrame, keep: list[Column | str]) -> DataFrame:
@@ -139,17 +167,23 @@ def remove_repeats(docs: DataFrame, keep: list[Column | str]) -> DataFrame:
     """
     rows = docs.select(F.struct(*keep).alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
                        F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    texts = rows.select("doc", "row_key", "text")
-    place = F.struct("doc", "row_key", "start")
-    runs = texts.mapInArrow(_runs, "anchor long, run long, doc long, row_key long, start long, length int, again boolean")
-    anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
-    judged = stored(runs.withColumn("repeated", F.col("again") | (F.min(place).over(run) < place))
-                    .withColumn("edge", ~F.col("repeated") & (F.min("run").over(anchor) < F.max("run").over(anchor)))
-                    .where("repeated or edge").select("row_key", "start", "length", "repeated"))
-    spans = texts.join(_listed(judged.where("not repeated")), "row_key").mapInArrow(_spans, "span long, doc long, row_key long, start long")
-    again = spans.withColumn("first", F.min(place).over(Window.partitionBy("span"))).where(F.col("first") < place)
-    covered = judged.where("repeated").select("row_key", "start", "length").unionByName(again.select("row_key", "start", F.lit(1).alias("length")))
-    return rows.join(_listed(covered), "row_key", "left").select("document", "text", "runs").mapInArrow(_removed, _schema(rows))
+    runs = _judged(rows.select("doc", "row_key", "text").mapInArrow(_runs, "anchor long, run long, doc long, row_key long, place long"), "anchor", "run")
+    runs = stored(runs.where("repeated or edge or place < 0").select("row_key", F.when(F.col("place") < 0, F.bitwise_not(F.col("place"))).otherwise(F.col("place")).alias("place"),
+                                                                     (F.col("edge") & (F.col("place") >= 0)).alias("edge")))
+    # Both joins take the same columns, so that the texts are shuffled once and read twice.
+    groups = (rows.join(_listed(runs.where("edge")), "row_key")
+              .mapInArrow(_groups, "core long, before long, after long, doc long, row_key long, place long"))
+    groups = _judged(groups.withColumn("sides", F.xxhash64("before", "after", F.col("place").bitwiseAND(65535))), "core", "sides").where("repeated or edge")
+    first = F.shiftright("place", 16) - GROUP
+    low, high = F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    each = groups.where("edge").select("*", F.explode(F.sequence(low, high)).alias("k"))
+    own = F.xxhash64("core", "k", F.expr(f"before & (shiftleft(1L, int(8 * ({GROUP - 1} - k))) - 1)"), F.expr(f"shiftright(after, int(8 * ({GROUP - 1} - k)))"))
+    each = each.select(own.alias("span"), "doc", "row_key", ((first + F.col("k")) * 65536 + 1).alias("place"))
+    each = each.withColumn("first", F.min(F.struct("doc", "row_key", "place")).over(Window.partitionBy("span"))).where(F.col("first") < F.struct("doc", "row_key", "place"))
+    covered = (runs.where("not edge").select("row_key", "place")
+               .unionByName(groups.where("repeated").select("row_key", ((first + low) * 65536 + high - low + 1).alias("place")))
+               .unionByName(each.select("row_key", "place")))
+    return rows.join(_listed(covered), "row_key", "left").mapInArrow(_removed, _schema(rows))
 
 
 def _schema(rows: DataFrame) -> str:
