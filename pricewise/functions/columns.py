@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Day-month-year period text: one or two digit day and month, a four digit year, nothing else.
-PERIOD_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+PERIOD_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -95,20 +95,14 @@ def impute_blanks(df: DataFrame, column: str, as_written: bool = False) -> DataF
     return attach(df, m).withColumn(column, filled).drop("_mode")
 
 
-def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list]:
+def category_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
     """Distinct non-NULL values of each column in ascending code-point order, plus whether
     the column holds NULL.
 
-    Levels define output columns, so they come to the driver; one aggregate computes a
-    bounded distinct count first and refuses columns with more than ``max_levels``.
+    Levels name the output columns or places, so they come to the driver.
     """
-    counts = df.agg(*[F.count_distinct(c).alias(f"_d{i}") for i, c in enumerate(cols)],
-                    *[F.max(F.col(c).isNull().cast("int")).alias(f"_n{i}") for i, c in enumerate(cols)]
-                    ).first()
+    counts = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
     levels: dict[str, list] = {}
-    for i, c in enumerate(cols):
-        if counts[f"_d{i}"] > max_levels:
-            raise ValueError(f"column {c} has {counts[f'_d{i}']} levels, above max_levels={max_levels}")
     exploded = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(cols)
     ])).alias("_e")).select("_e._i", "_e._v").where(F.col("_v").isNotNull()).distinct()
@@ -136,8 +130,16 @@ def _unique_names(names: Sequence[str]) -> list[str]:
     return out
 
 
+def level_places(df: DataFrame, levels: dict[str, list]) -> DataFrame:
+    """Add ``_level_{n}`` for the n-th column of ``levels``: the place of the row's value among the levels, NULL if absent."""
+    for n, (column, values) in enumerate(levels.items()):
+        table = df.sparkSession.createDataFrame(list(enumerate(values)), f"_level_{n} int, _value string")
+        df = df.join(table, F.col(column).cast("string").eqNullSafe(F.col("_value")), "left").drop("_value")
+    return df
+
+
 def dummies(df: DataFrame, cols: Sequence[str] | None = None, drop_first: bool = False,
-            max_levels: int = 1000, levels: dict[str, list] | None = None) -> DataFrame:
+            levels: dict[str, list] | None = None) -> DataFrame:
     """Replace each text column by ``{col}_{level}`` 0/1 columns, one per level.
 
     Levels are sorted; a missing value is all zeros. ``drop_first`` omits the first level.
@@ -145,21 +147,20 @@ def dummies(df: DataFrame, cols: Sequence[str] | None = None, drop_first: bool =
     if cols is None:
         cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     cols = list(cols)
-    levels = levels or category_levels(df, cols, max_levels)
+    levels = levels or category_levels(df, cols)
     keep = [F.col(c) for c in df.columns if c not in cols]
     names, exprs = [], []
-    for c in cols:
-        present = [v for v in levels[c] if v is not None]
-        if drop_first:
-            present = present[1:]
-        for v in present:
-            names.append(f"{c}_{v}")
-            exprs.append(F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)))
+    levels = {c: [v for v in levels[c] if v is not None] for c in cols}
+    for n, c in enumerate(cols):
+        for place, v in enumerate(levels[c]):
+            if place or not drop_first:
+                names.append(f"{c}_{v}")
+                exprs.append(F.coalesce((F.col(f"_level_{n}") == place).cast("int"), F.lit(0)))
     names = _unique_names([c for c in df.columns if c not in cols] + names)[len(keep):]
-    return df.select(*keep, *[e.alias(n) for e, n in zip(exprs, names)])
+    return level_places(df, levels).select(*keep, *[e.alias(n) for e, n in zip(exprs, names)])
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], out: str = "features", max_levels: int = 1000,
+def one_hot(df: DataFrame, cols: Sequence[str], out: str = "features",
             levels: dict[str, list] | None = None) -> DataFrame:
     """Add one dense 0/1 vector concatenating an indicator block per column.
 
@@ -167,10 +168,12 @@ def one_hot(df: DataFrame, cols: Sequence[str], out: str = "features", max_level
     holds NULL; every row has exactly one 1.0 per block.
     """
     cols = list(cols)
-    levels = levels or category_levels(df, cols, max_levels)
-    cells: list[Column] = []
-    for c in cols:
-        for v in levels[c]:
-            hit = F.col(c).isNull() if v is None else F.col(c).eqNullSafe(F.lit(v))
-            cells.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return df.withColumn(out, F.array(*cells))
+    levels = levels or category_levels(df, cols)
+    levels = {c: levels[c] for c in cols}
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    blocks: list[Column] = []
+    for n, c in enumerate(cols):
+        place, size = F.col(f"_level_{n}"), len(levels[c])
+        hit = F.concat(zeros(place), F.array(F.lit(1.0)), zeros(size - 1 - place))
+        blocks.append(F.when(place.isNull(), zeros(F.lit(size))).otherwise(hit))
+    return level_places(df, levels).select(*df.columns, F.concat(*blocks).alias(out))

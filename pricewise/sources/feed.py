@@ -19,13 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stand-ins while a line is split: for a comma outside quotes, and for the first character of that mark itself.
+FIELD_MARK, PLAIN_MARK = "\x01b", "\x01a"
 # Price text that means "no price" once surrounding spaces are trimmed.
 MISSING_PRICE_TOKENS = ("", "NA", "N/A", "NaN", "null")
 # Optional sign, digits, and an optional decimal point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 FIELD_NAMES = ("month_yr", "spices", "location", "grade", "price")
 
 REASON_QUOTE = "unbalanced quote"
@@ -47,6 +46,14 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a line, split at commas outside double quotes, in time linear in its length."""
+    pieces = F.split(F.replace(line, F.lit(FIELD_MARK[0]), F.lit(PLAIN_MARK)), '"', -1)
+    marked = F.transform(pieces, lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(FIELD_MARK))).otherwise(x))
+    fields = F.split(F.array_join(marked, '"'), FIELD_MARK, -1)
+    return F.transform(fields, lambda x: F.replace(x, F.lit(PLAIN_MARK), F.lit(FIELD_MARK[0])))
+
+
 def _quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
@@ -62,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     body = lines.select("file_name", "line_no", "line", text.alias("text")).where(
         (F.col("line_no") != 1) & (F.col("text") != "")
     )
-    fields = F.split(F.col("text"), FIELD_SEPARATOR, -1)
+    fields = split_fields(F.col("text"))
     staged = body.select(
         "file_name", "line_no", "line", "text",
         fields.alias("_fields"),

@@ -6,10 +6,9 @@ the same ``landed_at``, so the stream-stream join matches on ``(file_name, lande
 
 - lines of a file not yet listed wait in the join state until its manifest row arrives
   (and the other way round);
-- with a watermark on ``landed_at`` on both sides, the state of a key is dropped once
-  the watermark passes it, so state holds only the files landed within the delay;
-- repeated deliveries are removed per ``(file_name, line_no, landed_at)`` with the same
-  watermark, before the join.
+- there is no watermark, so a manifest row may come any time after its lines and none are
+  dropped; the state grows with the lines seen, and is kept on disk by the state store;
+- repeated deliveries are removed per ``(file_name, line_no, landed_at)`` before the join.
 
 Each micro-batch is parsed with the batch rules and written by ``foreachBatch``:
 accepted rows to the typed table, rejected lines to a quarantine table. Each batch
@@ -25,8 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewise.sources.feed import PARSED_COLUMNS, parse_lines
 
-DEFAULT_DELAY = "7 days"
-
 
 def _batch_writer(table_path: str, reject_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -41,20 +38,12 @@ def _batch_writer(table_path: str, reject_path: str):
     return write
 
 
-def listed_line_stream(lines: DataFrame, files: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming lines of listed files, each ``(file_name, line_no)`` once.
-
-    The watermark of the join is the slower of the two streams, so a manifest stream
-    that lags behind the lines (or the reverse) loses nothing; only rows arriving more
-    than ``delay`` behind their own stream are late.
-    """
-    # Watermarks need a time-zoned timestamp; landing times may be stored without one.
+def listed_line_stream(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Streaming lines of listed files, each ``(file_name, line_no)`` once, whatever the order of arrival."""
     landed = F.col("landed_at").cast("timestamp").alias("landed_at")
     l = (lines.select("file_name", "line_no", "line", landed)
-         .withWatermark("landed_at", delay)
          .dropDuplicates(["file_name", "line_no", "landed_at"]))
     f = (files.select("file_name", landed)
-         .withWatermark("landed_at", delay)
          .dropDuplicates(["file_name", "landed_at"]))
     cond = (F.col("l.file_name") == F.col("f.file_name")) & (F.col("l.landed_at") == F.col("f.landed_at"))
     joined = l.alias("l").join(f.alias("f"), cond, "inner")
@@ -63,14 +52,14 @@ def listed_line_stream(lines: DataFrame, files: DataFrame, delay: str = DEFAULT_
 
 
 def start_feed_stream(lines: DataFrame, files: DataFrame, table_path: str, reject_path: str,
-                      checkpoint: str, delay: str = DEFAULT_DELAY, available_now: bool = True,
+                      checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Start the continuous load; returns the running query.
 
     ``available_now`` processes what has arrived and stops; otherwise the query runs
     with ``processing_time`` triggers until stopped.
     """
-    writer = (listed_line_stream(lines, files, delay).writeStream
+    writer = (listed_line_stream(lines, files).writeStream
               .foreachBatch(_batch_writer(table_path, reject_path))
               .option("checkpointLocation", checkpoint)
               .outputMode("append"))

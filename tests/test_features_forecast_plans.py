@@ -69,3 +69,10 @@ def test_rank_plan_gathers_only_range_totals(spark, small):
 def test_scans_prune_columns(spark, small):
     plan = price_jobs.location_row_count(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<location:string>" in plan
+
+
+def test_thousands_of_levels(spark):
+    df = spark.range(5000).selectExpr("concat('v', id) AS grade", "id")
+    row = one_hot(df, ["grade"]).where("id = 4999").first()
+    levels = sorted(f"v{i}" for i in range(5000))
+    assert len(row.features) == 5000 and row.features.index(1.0) == levels.index("v4999") and sum(row.features) == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pricewise.sources.feed import parse_lines
 from pricewise.sources.feed import feed_rejects, file_check, load_feed
 
 T = dt.datetime(2020, 2, 3, 4, 5, 6)
@@ -69,3 +70,14 @@ def test_file_check(spark):
     lines, files = _frames(spark)
     got = {r.file_name: (r.declared_lines, r.found_lines, r.complete) for r in file_check(files, lines).collect()}
     assert got == {"a.csv": (3, 3, True), "b.csv": (12, 10, False), "d.csv": (None, 0, None)}
+
+
+def test_fields_of_ugly_lines(spark):
+    """Lines made up for the test: many doubled quotes, a very long field, stand-in characters, two carriage returns."""
+    many, long = '"' + '""' * 6000 + '"', '"' + "a," * 500_000 + '"'
+    lines = [f"1-1-2019,{many},L,G,1", f"1-1-2019,{long},L,G,2", "1-1-2019,\x01b,\x01a,G,3", "1-1-2019,A,L,G,12.5\r\r"]
+    rows = spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    found = {r.line_no: r for r in parse_lines(rows).collect()}
+    assert [found[i].price for i in (2, 3, 4)] == [1.0, 2.0, 3.0]
+    assert (len(found[2].spices), len(found[3].spices), found[4].spices, found[4].location) == (6000, 1_000_000, "\x01b", "\x01a")
+    assert found[5].reason == "bad price"
