@@ -5,7 +5,7 @@ hash; neighbouring strings mostly share one. Equal strings have equal anchors, s
 are compared by one hash. Only where the runs around equal anchors differ (at the edges of a repeated
 passage) are groups of ``GROUP`` neighbouring strings compared in the same way, by the core that they share
 and the few bytes on both sides of it, and only where these differ the single strings. A shuffle carries
-one row per run, about a fortieth of the bytes, and never the strings themselves.
+one row per run, about one for every 35 bytes, and never the strings themselves.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pricewise.llm.tables import read_corpus, stored
 from pricewise.llm.text_hashing import mix, powers, slices, utf8_bytes
 
 SPAN = 100
-GRAM = 16
+#: Longer than common phrases, so that different passages seldom share an anchor.
+GRAM = 32
 #: Neighbouring strings compared at once; the bytes beside their core fit into one long.
 GROUP = 8
 SLICE = 1 << 22
@@ -92,7 +93,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lead = order[np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(order)), 0))] if len(order) else order
             again = np.zeros(len(order), bool)
             again[order] = (ids[order] != ids[lead]) | (keys[order] != keys[lead]) | (place[order] != place[lead])
-            spread = mix(keys.view(np.uint64) + place.astype(np.uint64)).view(np.int64)
+            spread = mix(mix(ids.view(np.uint64)) + keys.view(np.uint64) + place.astype(np.uint64)).view(np.int64)
             yield pa.record_batch({"anchor": np.where(again, spread, anchor), "run": run, "doc": ids, "row_key": keys, "place": np.where(again, ~place, place)})
 
 
@@ -144,7 +145,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _listed(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("row_key").agg(F.collect_list("place").alias("runs"))
+    return runs.groupBy("doc", "row_key").agg(F.collect_list("place").alias("runs"))
 
 
 def _judged(rows: DataFrame, shared: str, whole: str) -> DataFrame:
@@ -166,12 +167,12 @@ def remove_repeats(docs: DataFrame, keep: list[Column | str]) -> DataFrame:
     equal in doc_id and text are one document and get the same result. An empty table gives no rows.
     """
     rows = docs.select(F.struct(*keep).alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-                       F.xxhash64("doc_id", "text").alias("row_key"), "text")
+                       F.hash("text").cast("long").alias("row_key"), "text")
     runs = _judged(rows.select("doc", "row_key", "text").mapInArrow(_runs, "anchor long, run long, doc long, row_key long, place long"), "anchor", "run")
-    runs = stored(runs.where("repeated or edge or place < 0").select("row_key", F.when(F.col("place") < 0, F.bitwise_not(F.col("place"))).otherwise(F.col("place")).alias("place"),
+    runs = stored(runs.where("repeated or edge or place < 0").select("doc", "row_key", F.when(F.col("place") < 0, F.bitwise_not(F.col("place"))).otherwise(F.col("place")).alias("place"),
                                                                      (F.col("edge") & (F.col("place") >= 0)).alias("edge")))
     # Both joins take the same columns, so that the texts are shuffled once and read twice.
-    groups = (rows.join(_listed(runs.where("edge")), "row_key")
+    groups = (rows.join(_listed(runs.where("edge")), ["doc", "row_key"])
               .mapInArrow(_groups, "core long, before long, after long, doc long, row_key long, place long"))
     groups = _judged(groups.withColumn("sides", F.xxhash64("before", "after", F.col("place").bitwiseAND(65535))), "core", "sides").where("repeated or edge")
     first = F.shiftright("place", 16) - GROUP
@@ -180,10 +181,10 @@ def remove_repeats(docs: DataFrame, keep: list[Column | str]) -> DataFrame:
     own = F.xxhash64("core", "k", F.expr(f"before & (shiftleft(1L, int(8 * ({GROUP - 1} - k))) - 1)"), F.expr(f"shiftright(after, int(8 * ({GROUP - 1} - k)))"))
     each = each.select(own.alias("span"), "doc", "row_key", ((first + F.col("k")) * 65536 + 1).alias("place"))
     each = each.withColumn("first", F.min(F.struct("doc", "row_key", "place")).over(Window.partitionBy("span"))).where(F.col("first") < F.struct("doc", "row_key", "place"))
-    covered = (runs.where("not edge").select("row_key", "place")
-               .unionByName(groups.where("repeated").select("row_key", ((first + low) * 65536 + high - low + 1).alias("place")))
-               .unionByName(each.select("row_key", "place")))
-    return rows.join(_listed(covered), "row_key", "left").mapInArrow(_removed, _schema(rows))
+    covered = (runs.where("not edge").select("doc", "row_key", "place")
+               .unionByName(groups.where("repeated").select("doc", "row_key", ((first + low) * 65536 + high - low + 1).alias("place")))
+               .unionByName(each.select("doc", "row_key", "place")))
+    return rows.join(_listed(covered), ["doc", "row_key"], "left").mapInArrow(_removed, _schema(rows))
 
 
 def _schema(rows: DataFrame) -> str:
