@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ PROBES = 2**POINTS
 SCALE = 0.8
 #: Vectors of a cell that one task compares with as many others.
 PART_ROWS = 1024
+#: Of these, how many at once.
+BLOCK_ROWS = 64
 
 
 @lru_cache(maxsize=8)
@@ -97,8 +100,8 @@ def _in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"cell": names.ravel(), "node": own["node"].take(pa.array(each))})
 
 
-def _first_cells(a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
-    """Whether ``cell`` is the first that the vectors with these cell names share."""
+def _first_cells(a: np.ndarray, b: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Whether each ``cell`` is the first that the two vectors with these cell names share."""
     open_, out = np.ones(len(a), bool), np.zeros(len(a), bool)
     for table in range(TABLES):
         shared = np.full(len(a), np.iinfo(np.int64).max)
@@ -110,33 +113,71 @@ def _first_cells(a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
     return out
 
 
-def _compare(least: float):
-    def compare(table: pa.Table) -> pa.Table:
-        """Weights of each node's new links in this pair of parts, and one link from it that keeps linked nodes together."""
-        node, weight, left, right = (table[k].to_numpy(zero_copy_only=False) for k in ("node", "weight", "left", "right"))
-        units = _unit(table["vector"])
-        names, cell = cells(units), table["cell"][0].as_py()
-        links, low = np.zeros(len(node), np.int64), np.arange(len(node))
-        rows, columns = np.flatnonzero(left), np.flatnonzero(right)
-        same_part = bool((left & right).any())
-        for block in np.array_split(rows, -(-len(rows) // 256)) if len(rows) and len(columns) else []:
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables that hold every pair of parts whole, many small ones at once."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest else rows
+        last = np.logical_and.reduce([rows[k].to_numpy() == rows[k][-1].as_py() for k in ("cell", "a", "b")])
+        start = int(last.argmax())
+        if start:
+            yield rows.slice(0, start)
+        rest = rows.slice(start)
+    if rest:
+        yield rest
+
+
+def _links(table: pa.Table, least: float) -> pa.RecordBatch:
+    """Weights of each node's new links in each pair of parts, and one link from it that keeps linked nodes together."""
+    node, weight, left, right, cell, a, b = (table[k].to_numpy() for k in ("node", "weight", "left", "right", "cell", "a", "b"))
+    units = _unit(table["vector"])
+    names = cells(units)
+    links, low = np.zeros(len(node), np.int64), np.arange(len(node))
+    met: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def settle() -> None:
+        i, j = (np.concatenate(x) for x in zip(*met))
+        met.clear()
+        new = _first_cells(names[i], names[j], cell[i])
+        i, j = i[new], j[new]
+        np.add.at(links, i, weight[j])
+        np.add.at(links, j, weight[i])
+        while (low[i] != low[j]).any():
+            least_of = np.minimum(low[i], low[j])
+            np.minimum.at(low, low[i], least_of)
+            np.minimum.at(low, low[j], least_of)
+            low[:] = low[low]
+
+    starts = np.flatnonzero(np.r_[True, (np.diff(cell) != 0) | (np.diff(a) != 0) | (np.diff(b) != 0)])
+    for start, end in zip(starts, np.append(starts[1:], len(node))):
+        rows, columns = start + np.flatnonzero(left[start:end]), start + np.flatnonzero(right[start:end])
+        for at in range(0, len(rows) if len(columns) else 0, BLOCK_ROWS):
+            block = rows[at:at + BLOCK_ROWS]
             i, j = np.nonzero(units[block] @ units[columns].T >= least)
             i, j = block[i], columns[j]
-            if same_part:
+            if a[start] == b[start]:
                 i, j = i[i < j], j[i < j]
-            new = _first_cells(names[i], names[j], cell)
-            i, j = i[new], j[new]
-            np.add.at(links, i, weight[j])
-            np.add.at(links, j, weight[i])
-            while len(i) and (low[i] != low[j]).any():
-                least_of = np.minimum(low[i], low[j])
-                np.minimum.at(low, low[i], least_of)
-                np.minimum.at(low, low[j], least_of)
-                low = low[low]
-        while (low != low[low]).any():
-            low = low[low]
-        keep = links > 0
-        return pa.table({"node": node[keep], "links": links[keep], "other": node[low[keep]]})
+            if len(i):
+                met.append((i, j))
+            if len(i) > PART_ROWS or len(met) >= PART_ROWS:
+                settle()
+    if met:
+        settle()
+    while (low != low[low]).any():
+        low[:] = low[low]
+    keep = links > 0
+    return pa.record_batch({"node": node[keep], "links": links[keep], "other": node[low[keep]]})
+
+
+def _compare(least: float):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            sizes = pc.binary_length(table["vector"]).to_numpy()
+            for size in np.unique(sizes):
+                yield _links(table.take(np.flatnonzero(sizes == size)), least)
     return compare
 
 
@@ -157,8 +198,8 @@ def near_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
     pairs = placed.select("cell", "node", "part", other).select(
         "cell", "node", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part")
     pairs = pairs.withColumn("left", F.col("part") == F.col("a")).withColumn("right", F.col("part") == F.col("b"))
-    found = stored(pairs.join(nodes.select("node", "weight", "vector"), "node").groupBy("cell", "a", "b")
-                   .applyInArrow(_compare(least), "node long, links long, other long"))
+    together = pairs.join(nodes.select("node", "weight", "vector"), "node").repartition("cell", "a", "b").sortWithinPartitions("cell", "a", "b")
+    found = stored(together.mapInArrow(_compare(least), "node long, links long, other long"))
     labels = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b"))).withColumnRenamed("vertex", "node")
     named = nodes.drop("vector").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
