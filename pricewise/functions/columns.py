@@ -33,6 +33,12 @@ def parse_period(c: str | Column) -> Column:
     return F.when(x.rlike(PERIOD_PATTERN), F.try_to_date(x, "d-M-yyyy"))
 
 
+def broken_columns(required: Sequence[str], lengths: dict[str, int]) -> Column:
+    """The names of the ``required`` columns that are NULL or hold more characters than ``lengths`` allows."""
+    too_long = {c: F.length(c) > n for c, n in lengths.items()}
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull() | too_long.get(c, F.lit(False)), F.lit(c)) for c in required]))
+
+
 def month_label(date_col: str | Column) -> Column:
     """Three-letter English month name (``Jan`` .. ``Dec``) of a date."""
     return F.date_format(_col(date_col), "MMM")

@@ -22,13 +22,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Search: a coarse grid over the start interval, narrower grids around the best point,
-# then one parabolic step.
+# Search: a coarse grid over the start interval, moved and widened until it encloses the best
+# point, narrower grids around that down to steps of FINEST, then one parabolic step.
 START_INTERVAL = (-5.0, 5.0)
 COARSE = 21
 FINE = 9
-NARROW_ROUNDS = 3
-MAX_WIDENINGS = 4
+FINEST = 0.01
 
 
 def boxcox_column(x: Column, lmbda: Column | float) -> Column:
@@ -96,19 +95,22 @@ class _Fit:
             return (self.n or 0, None, None)
         lo, hi = START_INTERVAL
         step = (hi - lo) / (COARSE - 1)
-        for _ in range(MAX_WIDENINGS + 1):
+        best, direction = None, 0
+        while True:
             grid = [lo + i * step for i in range(COARSE)]
-            best = self._best(grid)
-            if best is None:
-                return (self.n, None, None)
-            if best[0] == grid[0]:
-                lo, hi = lo - (hi - lo), lo
-            elif best[0] == grid[-1]:
-                lo, hi = hi, hi + (hi - lo)
-            else:
+            found = self._best(grid)
+            if found is None:
                 break
+            best = found
+            side = (best[0] == grid[-1]) - (best[0] == grid[0])
+            if side == 0 or side == -direction:  # turning back, the best point lies within a step of this end
+                break
+            direction, width = side, 2 * (hi - lo)
+            lo, hi = (hi, hi + width) if side > 0 else (lo - width, lo)
             step = (hi - lo) / (COARSE - 1)
-        for _ in range(NARROW_ROUNDS):
+        if best is None:
+            return (self.n, None, None)
+        while step > FINEST:
             fine = step / (FINE // 2)
             grid = [best[0] + (i - FINE // 2) * fine for i in range(FINE)]
             cand = self._best(grid)

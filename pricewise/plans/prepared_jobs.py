@@ -73,7 +73,10 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     kept = stored_unique_rows(prices)
     long = diag.stack_series(kept, {"price": "price",
                                     "price_capped": cap_column(F.col("price"), params.lo, params.hi)})
-    return diag.box_stats(long, "value")
+    names = spark.createDataFrame([("price",), ("price_capped",)], "series string")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return names.join(diag.box_stats(long, "value"), "series", "left").select(
+        "series", zero("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker", zero("outliers"))
 
 
 # ---------------------------------------------------------------- transforms
@@ -180,6 +183,19 @@ def price_kde(spark: SparkSession, folder: str) -> DataFrame:
     return diag.kde(p, "price_capped")
 
 
+def boxcox_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram and kernel density of the capped price before and after its Box-Cox transformation."""
+    p, (_, lm, _) = fitted_power(spark, folder, "boxcox")
+    x, power_used = F.col("price_capped"), F.lit(lm).cast("double")
+    parts = []
+    for series, values, used in (("original", x, F.lit(None).cast("double")), ("boxcox", power.boxcox_column(x, power_used), power_used)):
+        rows = p.select(values.alias("x"))
+        bins = diag.histogram(rows, "x").select(F.lit("bin").alias("kind"), F.col("bin").alias("point"), "lower", "upper", "density")
+        curve = diag.kde(rows, "x", cut=3.0).select(F.lit("curve").alias("kind"), "point", F.col("x").alias("lower"), F.col("x").alias("upper"), "density")
+        parts.append(bins.unionByName(curve).select(F.lit(series).alias("series"), "*", used.alias("lambda")))
+    return parts[0].unionByName(parts[1])
+
+
 def normal_qq_points(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted capped prices against standard normal quantiles."""
     p = prepared_prices(spark, folder)

@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import PRICE_COLUMNS
-from pricewise.functions.columns import clean_number, month_label, parse_period
+from pricewise.functions.columns import broken_columns, clean_number, month_label, parse_period
 from pricewise.operators import outliers as out
 from pricewise.operators import profile as prof
 from pricewise.operators import stats
 from pricewise.operators.features import bin_fixed, impute_blanks, minmax_scale
+from pricewise.operators.names import spelling_names
 from pricewise.operators.ranking import approx_quantiles, exact_quantiles, global_rank
 from pricewise.operators.trends import spread_by
-from pricewise.session import output_path
+from pricewise.session import materialize, output_path
 from pricewise.sources.tables import price_rows, read_prices, save_table
 
 # Market counted by the row-count check.
 MARKET = "Marrowgate"
 # Items with fewer rows than this are rare.
 MIN_ITEM_ROWS = 30
+# Items with a lower estimate of their distinct prices get an exact count.
+EXACT_BELOW = 50
+# Most characters that the price table takes in its text columns.
+TEXT_LENGTHS = {"month_yr": 20, "spices": 30, "location": 20, "grade": 10}
 
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +88,28 @@ def repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     return prof.duplicate_counts(price_rows(_prices(spark, folder)), list(PRICE_COLUMNS))
 
 
+def mark_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row, marked if its five price columns repeat those of a row loaded earlier."""
+    return prof.flag_duplicates(price_rows(_prices(spark, folder), ("loaded_at",)), PRICE_COLUMNS, ["loaded_at"], "is_repeat")
+
+
+def create_price_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rows that keep the price table's rules, and apart from them the others.
+
+    Returns all rows with the columns whose rule they break.
+    """
+    checked = price_rows(_prices(spark, folder)).withColumn("broken", broken_columns(PRICE_COLUMNS, TEXT_LENGTHS))
+    kept = save_table(checked.where(F.size("broken") == 0).drop("broken"), output_path(spark, "price_table"))
+    aside = save_table(checked.where(F.size("broken") > 0), output_path(spark, "price_table_rejects"))
+    return kept.withColumn("broken", F.array().cast("array<string>")).unionByName(aside)
+
+
+def name_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The name of every spelling of an item or market, stored as a table."""
+    names = [spelling_names(_prices(spark, folder), c) for c in ("spices", "location")]
+    return save_table(names[0].unionByName(names[1]), output_path(spark, "name_dictionary"))
+
+
 # ---------------------------------------------------------------- moments and modes
 
 def price_moments(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +177,15 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct prices per item (HyperLogLog++, about 2% error) and exact rows."""
-    df = _prices(spark, folder)
-    return df.groupBy("spices").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct(clean_number("price"), 0.02).cast("bigint").alias("distinct_prices"))
+    """Approximate distinct prices per item (HyperLogLog++, about 2% error) and exact rows.
+
+    Items with a small estimate are counted exactly.
+    """
+    df = _prices(spark, folder).select("spices", clean_number("price").alias("price"))
+    rough = materialize(df.groupBy("spices").agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.approx_count_distinct("price", 0.02).alias("_rough")))
+    few = rough.where(F.col("_rough") < EXACT_BELOW).select(F.col("spices").alias("_item"))
+    exact = df.join(few, F.col("spices").eqNullSafe(F.col("_item")), "left_semi").groupBy("spices").agg(F.count_distinct("price").alias("_exact"))
+    return stats.attach(rough, exact, ["spices"]).select("spices", "rows", F.coalesce("_exact", "_rough").cast("bigint").alias("distinct_prices"))
 
 
 def approx_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,3 +510,19 @@ PRICE_PROFILE_SQL = """WITH t AS (SELECT count(*) AS n FROM spice_prices), c AS
 SELECT position::INT AS position, column_name, data_type, (n - nulls)::BIGINT AS non_null, nulls::BIGINT AS nulls,
        CASE WHEN n > 0 THEN 100.0 * nulls / n END AS null_pct, blanks::BIGINT AS blanks,
        d::BIGINT AS distinct_values FROM c, t"""
+
+MARK_REPEATED_ROWS_SQL = """
+WITH p AS (SELECT month_yr, spices, location, grade, CASE WHEN isnan(price) THEN NULL ELSE price END AS price, loaded_at
+           FROM spice_prices)
+SELECT *, row_number() OVER (PARTITION BY month_yr, spices, location, grade, price ORDER BY loaded_at) > 1 AS is_repeat
+FROM p"""
+
+CREATE_PRICE_TABLE_SQL = """
+WITH p AS (SELECT month_yr, spices, location, grade, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+           FROM spice_prices)
+SELECT *, list_filter([CASE WHEN month_yr IS NULL OR length(month_yr) > 20 THEN 'month_yr' END,
+                       CASE WHEN spices IS NULL OR length(spices) > 30 THEN 'spices' END,
+                       CASE WHEN location IS NULL OR length(location) > 20 THEN 'location' END,
+                       CASE WHEN grade IS NULL OR length(grade) > 10 THEN 'grade' END,
+                       CASE WHEN price IS NULL THEN 'price' END], lambda x: x IS NOT NULL) AS broken
+FROM p"""

@@ -22,6 +22,8 @@ PAIRS = {
     "duplicate_value_counts": (price_jobs.duplicate_value_counts, price_jobs.DUPLICATE_VALUE_COUNTS_SQL),
     "rare_items": (price_jobs.rare_items, price_jobs.RARE_ITEMS_SQL),
     "repeated_rows": (price_jobs.repeated_rows, price_jobs.REPEATED_ROWS_SQL),
+    "mark_repeated_rows": (price_jobs.mark_repeated_rows, price_jobs.MARK_REPEATED_ROWS_SQL),
+    "create_price_table": (price_jobs.create_price_table, price_jobs.CREATE_PRICE_TABLE_SQL),
     "price_moments": (price_jobs.price_moments, price_jobs.PRICE_MOMENTS_SQL),
     "group_price_report": (price_jobs.group_price_report, price_jobs.GROUP_PRICE_REPORT_SQL),
     "location_volatility": (price_jobs.location_volatility, price_jobs.LOCATION_VOLATILITY_SQL),
