@@ -2,7 +2,8 @@
 
 Paragraphs earn points for their length and commas and pass them to their ancestors, less with each step. An
 element's points are discounted by the share of its text that lies in links. The best container and those of its
-siblings that read like text are kept, without menus, adverts, forms and other parts around the article.
+siblings that read like text are kept, without menus, adverts, forms and other parts around the article. A class, id
+or role that names such a part is only a hint: what holds the article or most of the text stays.
 """
 
 from __future__ import annotations
@@ -17,48 +18,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewise.llm.tables import read_corpus
 
 _TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe xmp template".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split())
 #: What a start tag closes if it is still open, and the elements at which the search for it stops.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table html body div section article main aside".split())
-_LEFT_OUT = frozenset("head script style textarea noscript iframe xmp template title nav footer aside form button select menu dialog svg object canvas".split())
+_LEFT_OUT = frozenset("head script style textarea noscript iframe xmp template title nav footer aside button select menu dialog svg object canvas".split())
 #: Words in a class, id or role that name something other than the article.
 _AROUND = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar navigation footer
  header masthead cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login comment comments
  disqus replies reply respond related recommended share sharing social breadcrumb breadcrumbs pagination pager widget toolbar search complementary contentinfo""".split())
+#: Names of readers' answers, which may be longer than the article; "comments-open" only tells a state.
+_ANSWERS = re.compile(r"(?<!\S)(?:comments?|disqus|reply|replies|respond)(?![a-z])(?![-_](?:open|closed|enabled|disabled|on|off)(?!\S))")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BOXES = frozenset("div section ul ol dl table article main".split())
 _PARAGRAPHS = frozenset("p pre td blockquote li div section article main body dd".split())
 LEAST_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "out", "own", "text", "linked", "points")
+    __slots__ = ("tag", "parent", "content", "out", "inside", "hint", "answers", "own", "text", "linked", "points", "held")
 
-    def __init__(self, tag: str, parent: Element | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Element | None, names: str = ""):
+        self.tag, self.parent = tag, parent
         self.content: list[Element | str] = []
-        self.own, self.text, self.linked, self.points = [], 0, 0, 0.0
-
-
-def _around(tag: str, names: str, parent: Element) -> bool:
-    """Whether an element stands around the article rather than in it."""
-    if tag in _LEFT_OUT:
-        return True
-    inside = parent
-    while inside and inside.tag not in ("article", "main"):
-        inside = inside.parent
-    if tag == "header" and not inside:
-        return True
-    if tag in ("html", "body", "article", "main") and not {"comment", "comments"} & set(re.split(r"[^a-z]+", names)):
-        return False
-    return any(not _AROUND.isdisjoint(re.split(r"[^a-z]+", m.lower())) for found in _NAMED.findall(names) for m in found if m)
+        self.out = tag in _LEFT_OUT or parent is not None and parent.out
+        #: The article or else the main element around this one.
+        self.inside = "" if parent is None else parent.tag if parent.tag == "article" or parent.tag == "main" and not parent.inside else parent.inside
+        self.hint, self.answers = "", False
+        if not self.out and tag not in ("html", "body"):
+            self._read(names)
+
+    def _read(self, names: str) -> None:
+        """Note what tells that the element may stand around the article: "id", or "name" for anything stronger."""
+        if self.tag == "form" or self.tag == "header" and not self.inside:
+            self.hint = "name"
+        for kind, *values in _NAMED.findall(names):
+            value = "".join(values)
+            # Such an id is the target of links to a place in the text.
+            if kind == "id" and (self.tag in _HEADINGS or self.parent.tag in _HEADINGS or self.inside and self.tag not in _BOXES):
+                continue
+            answers = bool(_ANSWERS.search(value))
+            if answers or self.tag not in ("article", "main") and not _AROUND.isdisjoint(re.split(r"[^a-z]+", value)):
+                self.hint = "id" if kind == "id" and self.hint != "name" else "name"
+                self.answers |= answers
 
 
 def parse_page(page: str) -> Element:
     """The element tree of a page, with the end tags added that authors leave out."""
-    root = node = Element("#page", None, False)
+    root = node = Element("#page", None)
     at = 0
     while found := _TOKEN.search(page, at):
         if found.start() > at:
@@ -83,7 +93,7 @@ def parse_page(page: str) -> Element:
                 node = up.parent
                 if tag in _CLOSES and node.tag in _CLOSES[tag]:
                     node = node.parent
-        new = Element(tag, node, node.out or _around(tag, found[3].lower(), node))
+        new = Element(tag, node, found[3].lower())
         node.content.append(new)
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
@@ -96,10 +106,12 @@ def parse_page(page: str) -> Element:
 
 
 def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
-    """Each element before and after its content."""
+    """Each element before and after its content, without what is left out."""
     stack = [(root, False)]
     while stack:
         node, done = stack.pop()
+        if node.out:
+            continue
         yield node, done
         if not done:
             stack.append((node, True))
@@ -120,29 +132,91 @@ def _text(node: Element) -> str:
     return " ".join(html.unescape("".join(parts)).split())
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page; all text that isn't left out if no element reads like one."""
-    root = parse_page(page or "")
+def _measure(root: Element) -> None:
+    """Length, share of links and points of each element."""
     for node, done in _walk(root):
-        if node.out or not done:
+        if not done:
+            node.own, node.text, node.linked, node.points, node.held = [], 0, 0, 0.0, 0
             continue
         for x in node.content:
             if isinstance(x, str):
                 node.own.append(x)
+                node.text += len(x.strip())
             elif not x.out:
-                node.text, node.linked = node.text + x.text, node.linked + x.linked
+                node.text, node.linked, node.held = node.text + x.text, node.linked + x.linked, node.held + x.held
                 if x.tag in _INLINE:
                     node.own += x.own
         own = "".join(node.own)
-        node.text += sum(len(x.strip()) for x in node.content if isinstance(x, str))
         if node.tag == "a":
             node.linked = node.text
         if node.tag in _PARAGRAPHS and len(own.strip()) >= 25:
             points, up, step = 1 + own.count(",") + len(own) / 100, node if node.tag not in ("p", "li", "td", "pre", "dd") else node.parent, 1
+            if 2 * node.linked <= node.text:
+                node.held += round(100 * points)
             while up and step <= 5:
                 up.points += points / step
                 up, step = up.parent, step + 1
-    open_ = [n for n, done in _walk(root) if done and not n.out and n.tag not in _INLINE]
+
+
+def _upwards(node: Element | None) -> Iterator[Element]:
+    while node:
+        yield node
+        node = node.parent
+
+
+def _is_section(x: Element) -> bool:
+    """Whether an element is a part of an article whose id is its title, such as "related-work"."""
+    if x.hint != "id" or not x.inside or 2 * x.linked > x.text:
+        return False
+    titled = next((c.tag in _HEADINGS for c in x.content if not isinstance(c, str)), False)
+    if not (x.held or titled) if x.tag == "section" else not (x.held and titled and x.inside == "article"):
+        return False
+    return not x.answers or not any(n is not x and (n.answers or n.tag == "form") for n, _ in _walk(x))
+
+
+def _leave_out_named(root: Element) -> bool:
+    """Leave out what its names put around the article, unless it holds the article or most of the text there is."""
+    articles = [n for n, done in _walk(root) if done and n.tag in ("article", "main")]
+    own = [n for n in articles if not any(up.answers for up in _upwards(n))] or articles
+    holders = {id(up) for n in own if n.tag == "main" for up in _upwards(n)}
+    holders |= {id(up) for up in _upwards(max((n for n in own if n.tag == "article"), key=lambda n: n.held, default=None))}
+    changed, scopes = False, [root]
+    while scopes:
+        scope = scopes.pop()
+        named, plain, stack = [], scope.held, [scope]
+        while stack:
+            for x in stack.pop().content:
+                if isinstance(x, str) or x.out:
+                    continue
+                if x.hint and id(x) not in holders and not _is_section(x):
+                    named.append(x)
+                    plain -= x.held
+                else:
+                    (scopes if x.tag in ("article", "main") else stack).append(x)
+        # An advert is often one block of text; a container of the article has its paragraphs inside.
+        others = [x for x in named if not x.answers and any(not isinstance(c, str) and c.held for c in x.content)]
+        most = max(others or named, key=lambda x: x.held, default=None)
+        if scope is root and any(n.text for n in own):
+            enough = others and 2 * most.held > root.held and any(n.tag == "h1" for n, _ in _walk(most))
+        elif others:
+            enough = not plain or 2 * most.held > plain + sum(x.held for x in others)
+        else:
+            enough = most and scope.text == sum(x.text for x in named)
+        if enough:
+            named.remove(most)
+            scopes.append(most)
+        for x in named:
+            x.out = changed = True
+    return changed
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page; all text that isn't left out if no element reads like one."""
+    root = parse_page(page or "")
+    _measure(root)
+    if _leave_out_named(root):
+        _measure(root)
+    open_ = [n for n, done in _walk(root) if done and n.tag not in _INLINE]
     score = {id(n): n.points * (1 - n.linked / max(1, n.text)) for n in open_}
     best = max(open_, key=lambda n: score[id(n)])
     if not score[id(best)]:

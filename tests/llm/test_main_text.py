@@ -23,6 +23,22 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+ASIDE = "<div class=sidebar><p>Offers, news, and more, all of it beside the article.</p></div>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<body class='comments-open'><div class='has-sidebar'><article><p>{WORDS}</article>{ASIDE}</div>", WORDS),
+    (f"<div class='with-sidebar'><h1>Head</h1><p>{WORDS}<p>{WORDS}</p>{ASIDE}</div>{AFTER}", f"Head {WORDS} {WORDS}"),
+    (f"<form id=page><div><p>{WORDS}<p>{WORDS}</div></form>", f"{WORDS} {WORDS}"),
+    (f"<article><h2 id=search>Search</h2><p>{WORDS}<section id=related-work><h2>Related work</h2><p>{WORDS}</section></article>", f"Search {WORDS} Related work {WORDS}"),
+    (f"<article><p>{WORDS}<section id=comments><h2>Comments</h2><div class=comment><p>{WORDS}</div></section></article>", WORDS),
+    (f"<div class=ad>{WORDS} {WORDS}</div><div class=cookies><p>{WORDS}</div><article><h1>Short</h1><p>Text</article>", "Short Text"),
+    (f"<article><p>{WORDS}</article><div id=comments>" + f"<p>{WORDS}</p>" * 9 + "</div>", WORDS),
+])
+def test_names_are_hints(page, text):
+    assert main_text(page) == text
+
+
 def test_table_and_deep_pages(spark):
     deep = "<div>" * 5000 + f"<p>{WORDS}" + "</div>" * 5000
     pages = spark.createDataFrame([(1, "u", deep, 1), (2, None, None, 2), (2, None, None, 2), (3, "v", "word " * 200_000, 3)], "page_id long, url string, html string, text int")
