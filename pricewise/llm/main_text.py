@@ -1,9 +1,10 @@
 """The main text of web pages by scoring their element tree.
 
 Paragraphs earn points for their length and commas and pass them to their ancestors, less with each step. An
-element's points are discounted by the share of its text that lies in links. The best container and those of its
-siblings that read like text are kept, without menus, adverts, forms and other parts around the article. A class, id
-or role that names such a part is only a hint: what holds the article or most of the text stays.
+element's points are discounted by the share of its text that lies in links. The article around the
+best container is kept, or else the container with all that stands beside it, up to the element that holds every
+paragraph. Menus, adverts, forms, lists of links and other parts around the article are left out. A class, id or role
+that names such a part is only a hint: what holds the article or most of the text stays.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ _ANSWERS = re.compile(r"(?<!\S)(?:comments?|disqus|reply|replies|respond)(?![a-z
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BOXES = frozenset("div section ul ol dl table article main".split())
 _PARAGRAPHS = frozenset("p pre td blockquote li div section article main body dd".split())
-LEAST_SHARE = 0.2
 
 
 class Element:
@@ -226,12 +226,13 @@ def main_text(page: str | None) -> str:
         up = up.parent
     if up:
         return _text(up)
-    kept = []
-    for x in best.parent.content if best.parent else [best]:
-        if x is best or not isinstance(x, str) and not x.out and x.text and x.linked < x.text / 3 and (
-                x.tag in ("p", "h1", "h2") or score.get(id(x), 0) >= LEAST_SHARE * score[id(best)]):
-            kept.append(_text(x))
-    return " ".join(filter(None, kept))
+    top = best
+    while top.parent and (top is best or top.held < root.held):
+        for x in top.parent.content:
+            if not isinstance(x, str) and not x.out and x is not top and x.tag not in _INLINE | _HEADINGS and 2 * x.linked > x.text:
+                x.out = True
+        top = top.parent
+    return _text(top)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

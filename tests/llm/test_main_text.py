@@ -39,6 +39,16 @@ def test_names_are_hints(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<div><section>{f'<p>{WORDS}</p>' * 9}</section><h3>End</h3><ul><li>x<li>y</ul><table><tr><td>1<td>2</table><section><p>Short.</section>"
+     f"loose <b>bold</b>er<ul><li><a href=a>More to read</a></ul></div>{AFTER}", f"{' '.join([WORDS] * 9)} End x y 1 2 Short. loose bolder"),
+    (f"<div><div><div><p>Lead, in a row of its own.</div></div><div><div>{f'<p>{WORDS}</p>' * 9}</div></div><div>End</div></div>",
+     f"Lead, in a row of its own. {' '.join([WORDS] * 9)} End"),
+])
+def test_short_parts_beside_a_long_one(page, text):
+    assert main_text(page) == text
+
+
 def test_table_and_deep_pages(spark):
     deep = "<div>" * 5000 + f"<p>{WORDS}" + "</div>" * 5000
     pages = spark.createDataFrame([(1, "u", deep, 1), (2, None, None, 2), (2, None, None, 2), (3, "v", "word " * 200_000, 3)], "page_id long, url string, html string, text int")
