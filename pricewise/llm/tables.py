@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.session import checkpoint_dir
@@ -16,3 +18,15 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` read back from the session's shared checkpoint folder, so that lost tasks restart from there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Non-negative whole numbers as compressed bytes, in the narrowest type that holds them."""
+    slim = numbers.astype(np.min_scalar_type(int(numbers.max()) if len(numbers) else 0))
+    return bytes([slim.itemsize]) + slim.nbytes.to_bytes(8, "little") + pa.compress(slim.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers in ``packed`` bytes, as 64-bit integers."""
+    raw = pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(raw, f"u{data[0]}").astype(np.int64)
