@@ -38,9 +38,9 @@ _END = b"\xff"
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _BREAKS, bytes(range(97, 123)) + _END * len(_BREAKS))
 
-_BLOCK = "block long, lang string, gaps binary, grams binary, last binary, spellings array<string>, counts array<long>"
-_GROWN = "block long, gaps binary, grams binary, last binary, filters array<struct<shard: int, start: int, counters: binary>>"
-_FREQUENT = "block long, places binary, ids binary, head array<long>, tail array<long>, id array<long>, n array<long>"
+_BLOCK = "block long, lang string, gaps binary, grams binary, spellings array<string>, counts array<long>"
+_GROWN = "block long, gaps binary, grams binary, filters array<struct<shard: int, start: int, counters: binary>>"
+_FREQUENT = "block long, places binary, ids binary, last binary, head array<long>, tail array<long>, id array<long>, n array<long>"
 
 
 class _Numbers(dict):
@@ -72,7 +72,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, (numbers, parts) in own.items():
             words = np.concatenate(parts)
             counts = np.bincount(words, minlength=len(numbers))[1:]
-            yield pa.record_batch({"block": [made], "lang": [lang], "gaps": [packed(np.ones(len(words), np.uint8))], "grams": [packed(words)], "last": pa.array([None], pa.binary()),
+            yield pa.record_batch({"block": [made], "lang": [lang], "gaps": [packed(np.ones(len(words), np.uint8))], "grams": [packed(words)],
                                    "spellings": pa.array([[w.decode() for w in list(numbers)[1:]]], pa.list_(pa.string())), "counts": pa.array([counts], pa.list_(pa.int64()))})
             made += 1
         own.clear()
@@ -96,18 +96,17 @@ def _grow(word_bits: int, shard_bits: int) -> Callable[[pa.Table, pa.Table], pa.
     """From the frequent phrases of a block to all those one word longer that may be frequent, with their counters."""
 
     def grown(block: pa.Table, frequent: pa.Table) -> pa.Table:
-        schema = pa.schema([("block", pa.int64()), ("gaps", pa.binary()), ("grams", pa.binary()), ("last", pa.binary()),
+        schema = pa.schema([("block", pa.int64()), ("gaps", pa.binary()), ("grams", pa.binary()),
                             ("filters", pa.list_(pa.struct([("shard", pa.int32()), ("start", pa.int32()), ("counters", pa.binary())])))])
         if not len(block) or not len(frequent):
             return schema.empty_table()
         grams = unpacked(block["grams"][0].as_py())
-        ids = np.full(int(grams.max(initial=0)) + 1, -1)
-        for places, own in zip(frequent["places"].to_pylist(), frequent["ids"].to_pylist()):
-            ids[unpacked(places)] = unpacked(own)
-        ids = ids[grams]
-        keep = ids >= 0
-        at, ids = np.cumsum(unpacked(block["gaps"][0].as_py()))[keep], ids[keep]
-        last = unpacked(block["last"][0].as_py())[keep] if block["last"][0].is_valid else ids
+        ids, last = np.full((2, int(grams.max(initial=0)) + 1), -1)
+        for places, own, words in zip(*(frequent[c].to_pylist() for c in ("places", "ids", "last"))):
+            ids[unpacked(places)], last[unpacked(places)] = unpacked(own), unpacked(words)
+        keep = ids[grams] >= 0
+        at, grams = np.cumsum(unpacked(block["gaps"][0].as_py()))[keep], grams[keep]
+        ids, last = ids[grams], last[grams]
         if len(ids) and int(ids.max()).bit_length() + word_bits > 64:
             raise OverflowError("too many frequent words and phrases for a 64-bit key")
         joined = np.flatnonzero(np.diff(at) == 1)
@@ -116,7 +115,7 @@ def _grow(word_bits: int, shard_bits: int) -> Callable[[pa.Table, pa.Table], pa.
         shards = (values >> np.uint64(64 - shard_bits)).astype(np.int64)
         cuts = np.r_[np.flatnonzero(np.r_[True, np.diff(shards) > 0]) if len(shards) else [], len(shards)].astype(np.int64)
         filters = [{"shard": int(shards[a]), "start": int(a), "counters": write_filter(values[a:b], counts[a:b], shard_bits)} for a, b in zip(cuts[:-1], cuts[1:])]
-        return pa.table({"block": block["block"][:1], "gaps": [packed(np.diff(at[joined], prepend=0))], "grams": [packed(grams)], "last": [packed(last)], "filters": [filters]}, schema)
+        return pa.table({"block": block["block"][:1], "gaps": [packed(np.diff(at[joined], prepend=0))], "grams": [packed(grams)], "filters": [filters]}, schema)
 
     return grown
 
@@ -130,21 +129,24 @@ def _merge(word_bits: int, shard_bits: int, least: int) -> Callable[[pa.Table],
         values, counts = merge_counts(own)
         values, counts = values[counts >= least], counts[counts >= least]
         ids = np.arange(len(values)) << shard_bits | shard
+        keys = restore(values)
+        heads, tails = keys >> np.uint64(word_bits), keys & np.uint64((1 << word_bits) - 1)
         rows = []
         for block, start, (mine, _) in zip(filters["block"].to_pylist(), filters["start"].to_pylist(), own):
             places = np.flatnonzero(np.isin(mine, values, assume_unique=True))
             if len(places):
-                rows.append({"block": block, "places": packed(start + places), "ids": packed(ids[np.searchsorted(values, mine[places])])})
-        keys = restore(values)
-        rows.append({"head": keys >> np.uint64(word_bits), "tail": keys & np.uint64((1 << word_bits) - 1), "id": ids, "n": counts})
-        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("places", pa.binary()), ("ids", pa.binary())] + [(c, pa.list_(pa.int64())) for c in ("head", "tail", "id", "n")]))
+                known = np.searchsorted(values, mine[places])
+                rows.append({"block": block, "places": packed(start + places), "ids": packed(ids[known]), "last": packed(tails[known])})
+        rows.append({"head": heads, "tail": tails, "id": ids, "n": counts})
+        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("places", pa.binary()), ("ids", pa.binary()), ("last", pa.binary())] + [(c, pa.list_(pa.int64())) for c in ("head", "tail", "id", "n")]))
 
     return merged
 
 
 def _places(found: pa.Table) -> pa.Table:
     """Frequent words of one block, in one row."""
-    return pa.table({"block": found["block"][:1], "places": [packed(found["place"].to_numpy())], "ids": [packed(found["id"].to_numpy())]})
+    ids = packed(found["id"].to_numpy())
+    return pa.table({"block": found["block"][:1], "places": [packed(found["place"].to_numpy())], "ids": [ids], "last": [ids]})
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -167,9 +169,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     shard_bits = max(6, (occurrences // SHARD_SIZE).bit_length())
 
     found = (spelled.join(words.select("lang", F.col("word").alias("spellings"), "id"), ["lang", "spellings"])
-             .select("block", (F.col("place") + 1).cast("long").alias("place"), "id").groupBy("block").applyInArrow(_places, "block long, places binary, ids binary"))
+             .select("block", (F.col("place") + 1).cast("long").alias("place"), "id").groupBy("block").applyInArrow(_places, "block long, places binary, ids binary, last binary"))
     phrases = known = words.select("lang", F.array("word").alias("words"), "count", "id")
-    state = blocks.select("block", "gaps", "grams", "last")
+    state = blocks.select("block", "gaps", "grams")
     for _ in range(longest - 1):
         grown = stored(state.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_grow(word_bits, shard_bits), _GROWN))
         filters = grown.select("block", F.explode("filters").alias("own")).select("block", "own.*")
@@ -179,7 +181,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
                        .join(words.select("word", F.col("id").alias("tail")), "tail")
                        .select("lang", F.concat("before", F.array("word")).alias("words"), F.col("n").alias("count"), "id"))
         phrases = phrases.unionByName(known)
-        state, found = grown.drop("filters"), merged.where("block is not null").select("block", "places", "ids")
+        state, found = grown.drop("filters"), merged.where("block is not null").select("block", "places", "ids", "last")
     return phrases.drop("id"), totals
 
 
