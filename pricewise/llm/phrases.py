@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.counting_filters import merge_counts, permute, read_filter, restore, write_filter
 from pricewise.llm.tables import packed, read_corpus, stored, unpacked
+from pricewise.session import range_count
 
 LEAST_COUNT = 30
 LONGEST = 4
@@ -208,8 +209,11 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
     longer = phrases.where(size > 2).select("lang", F.explode(inner).alias("phrase"), "count").groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
     left = (scored.join(longer, ["lang", "phrase"], "left")
             .where(F.expr(f"longer is null or cast(longer as {exact}) * 100 < cast(a as {exact}) * {covered_percent}")))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang")
+    spread = range_count(docs.sparkSession)
+    for parts in (spread, int(spread ** 0.5), 1):  # so that no task sorts all phrases of a common language
+        order = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(parts))).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        left = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (left.join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 
