@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -75,34 +76,41 @@ class Aligner:
 
     def align(self, text: str, first: list[int], second: list[int]) -> Aligned:
         """Groups and links of one stretch, whose text has its leading space."""
-        a, b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if not b"".join(a) == b"".join(b) == text.encode():
+        if not b"".join([self.first_bytes[i] for i in first]) == b"".join([self.second_bytes[i] for i in second]) == text.encode():
             return Aligned(0, 0, 0, None, [])
-        ends = []
-        for tokens in (a, b):
-            at, own = 0, {0: 0}
-            for index, token in enumerate(tokens, 1):
-                at += len(token)
-                own[at] = index
-            ends.append(own)
-        shared = sorted(ends[0].keys() & ends[1].keys())
-        groups, links = [], []
-        for start, stop in zip(shared, shared[1:]):
-            i, j = ends[0][start], ends[1][start]
-            last_i, last_j = ends[0][stop], ends[1][stop]
-            groups.append(f"{','.join(map(str, first[i:last_i]))}|{','.join(map(str, second[j:last_j]))}")
-            end_i, end_j = start + len(a[i]), start + len(b[j])
-            while True:  # within a group no two ends meet before the last ones
-                links.append(first[i] << 32 | second[j])
-                if end_i == end_j:
-                    break
-                if end_i < end_j:
-                    i += 1
-                    end_i += len(a[i])
-                else:
-                    j += 1
-                    end_j += len(b[j])
-        return Aligned(len(a), len(b), len(groups), ";".join(groups), links)
+        lengths, others = [len(self.first_bytes[i]) for i in first], [len(self.second_bytes[i]) for i in second]
+        ends, other_ends = dict(zip(accumulate(lengths), count(1))), dict(zip(accumulate(others), count(1)))
+        groups, links, i, j = [], [], 0, 0
+        for end in sorted(ends.keys() & other_ends.keys()):
+            stop_i, stop_j = ends[end], other_ends[end]
+            own, other = first[i:stop_i], second[j:stop_j]
+            if len(own) == 1:
+                links += [own[0] << 32 | y for y in other]
+                groups.append(f"{own[0]}|{','.join(map(str, other))}")
+            elif len(other) == 1:
+                links += [x << 32 | other[0] for x in own]
+                groups.append(f"{','.join(map(str, own))}|{other[0]}")
+            else:  # the next token comes from the side that ends first; no two ends meet before the last ones
+                for x, y in self._steps(lengths[i:stop_i], others[j:stop_j]):
+                    links.append(own[x] << 32 | other[y])
+                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
+            i, j = stop_i, stop_j
+        return Aligned(len(first), len(second), len(groups), ";".join(groups), links)
+
+    @staticmethod
+    def _steps(lengths: list[int], others: list[int]) -> Iterator[tuple[int, int]]:
+        """Indexes of overlapping tokens of one group, whose only shared end is the last one."""
+        x = y = 0
+        lead = lengths[0] - others[0]
+        yield 0, 0
+        while lead:
+            if lead < 0:
+                x += 1
+                lead += lengths[x]
+            else:
+                y += 1
+                lead -= others[y]
+            yield x, y
 
     def __call__(self, stretches: list[str]) -> list[Aligned]:
         """Align distinct stretches, given without their leading spaces."""
