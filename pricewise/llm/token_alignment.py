@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import accumulate, compress, count
 from typing import NamedTuple
 
 import numpy as np
@@ -40,13 +41,13 @@ _SPACE_BEFORE_SPACE = re.compile(r"\s ")
 
 
 class Aligned(NamedTuple):
-    """One stretch: token counts, groups as text (None if the tokens don't give the text back), and linked ids (first << 32 | second)."""
+    """One stretch: token counts, groups as text (None if the tokens don't give the text back), and linked ids (first << 32 | second) as 64-bit integers."""
 
     first: int
     second: int
     n_groups: int
     groups: str | None
-    links: list[int]
+    links: bytes
 
 
 def _byte_letters() -> dict[str, int]:
@@ -76,9 +77,10 @@ class Aligner:
 
     def align(self, text: str, first: list[int], second: list[int]) -> Aligned:
         """Groups and links of one stretch, whose text has its leading space."""
-        if not b"".join([self.first_bytes[i] for i in first]) == b"".join([self.second_bytes[i] for i in second]) == text.encode():
-            return Aligned(0, 0, 0, None, [])
-        lengths, others = [len(self.first_bytes[i]) for i in first], [len(self.second_bytes[i]) for i in second]
+        own, other = list(map(self.first_bytes.__getitem__, first)), list(map(self.second_bytes.__getitem__, second))
+        if not b"".join(own) == b"".join(other) == text.encode():
+            return Aligned(0, 0, 0, None, b"")
+        lengths, others = list(map(len, own)), list(map(len, other))
         ends, other_ends = dict(zip(accumulate(lengths), count(1))), dict(zip(accumulate(others), count(1)))
         groups, links, i, j = [], [], 0, 0
         for end in sorted(ends.keys() & other_ends.keys()):
@@ -95,7 +97,7 @@ class Aligner:
                     links.append(own[x] << 32 | other[y])
                 groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
             i, j = stop_i, stop_j
-        return Aligned(len(first), len(second), len(groups), ";".join(groups), links)
+        return Aligned(len(first), len(second), len(groups), ";".join(groups), array("q", links).tobytes())
 
     @staticmethod
     def _steps(lengths: list[int], others: list[int]) -> Iterator[tuple[int, int]]:
@@ -112,15 +114,14 @@ class Aligner:
                 lead -= others[y]
             yield x, y
 
-    def __call__(self, stretches: list[str]) -> list[Aligned]:
-        """Align distinct stretches, given without their leading spaces."""
+    def __call__(self, stretches: list[str], often: list[bool]) -> list[Aligned]:
+        """Align distinct stretches, given without their leading spaces, and keep those marked ``often``."""
         out = [self.recent.get(s) or self.older.get(s) for s in stretches]
         new = [i for i, known in enumerate(out) if known is None]
-        texts = [" " + stretches[i] for i in new]
-        codes = self.first.encode_batch_fast(texts, add_special_tokens=False)
-        for i, text, first, second in zip(new, texts, codes, self.second.encode([stretches[i] for i in new], num_threads=1)):
-            out[i] = self.align(text, first.ids, second)
-        for stretch, own in zip(stretches, out):
+        codes = self.first.encode_batch_fast([" " + stretches[i] for i in new], add_special_tokens=False)
+        for i, first, second in zip(new, codes, self.second.encode([stretches[i] for i in new], num_threads=1)):
+            out[i] = self.align(" " + stretches[i], first.ids, second)
+        for stretch, own in compress(zip(stretches, out), often):
             if len(self.recent) >= KEPT:
                 self.older, self.recent = self.recent, {}
             if len(stretch) < 64:
@@ -165,15 +166,15 @@ def _block(number: int, documents: pa.Array, texts: pa.Array, folder: str) -> pa
         own = [np.fromiter(map(numbers.__getitem__, part), np.int32, len(part)) for part in stretches(text.as_py() or "")]
         parts += own
         sizes.append(sum(map(len, own)))
-    aligned = aligner(folder)(list(numbers))
     words, sizes = np.concatenate([np.zeros(0, np.int32), *parts]), np.array(sizes, np.int64)
+    aligned = aligner(folder)(list(numbers), (np.bincount(words, minlength=len(numbers)) > 1).tolist())
     good = np.array([x.groups is not None for x in aligned], bool)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     broken = np.bincount(owner[~good[words]], minlength=len(sizes)) > 0
     words, owner, sizes = words[~broken[owner]], owner[~broken[owner]], np.where(broken, 0, sizes)
 
-    counts = np.array([len(x.links) for x in aligned], np.int64)
-    pairs, links = np.unique(np.fromiter((k for x in aligned for k in x.links), np.int64, int(counts.sum())), return_inverse=True)
+    counts = np.array([len(x.links) // 8 for x in aligned], np.int64)
+    pairs, links = np.unique(np.frombuffer(b"".join([x.links for x in aligned]), np.int64), return_inverse=True)
     linked = links[_ranges((np.cumsum(counts) - counts)[words], counts[words])]
     holders = np.unique(np.repeat(owner, counts[words]) * len(pairs) + linked) % max(1, len(pairs))
     return pa.record_batch({
