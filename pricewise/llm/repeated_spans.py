@@ -26,7 +26,8 @@ SPAN = 100
 GRAM = 32
 #: Neighbouring strings compared at once; the bytes beside their core fit into one long.
 GROUP = 8
-SLICE = 1 << 22
+#: Bytes worked on at once, which take about 75 times as much memory; longer texts are cut into windows.
+SLICE = 1 << 20
 _LETTERS = mix(np.arange(1, 257))
 
 
@@ -81,67 +82,90 @@ def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places >> 16, places >> 8 & 255, places & 255
 
 
+def _windows(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Bytes of some texts, where each text starts in them, its size, and the end of the span starts that belong here.
+
+    A text over SLICE bytes comes in overlapping windows, so its start may lie before them.
+    """
+    data, offsets = utf8_bytes(part["text"])
+    sizes = np.diff(offsets)
+    if len(data) <= SLICE:
+        yield data, offsets[:-1], sizes, len(data)
+        return
+    for at in range(0, len(data), SLICE):
+        low = max(0, at - SPAN - 2 * GROUP)
+        yield data[low:at + SLICE + 4 * SPAN], offsets[:1] - low, sizes, at + SLICE
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All runs; one that its own batch has seen before needs no comparison and has its place negated."""
     for batch in batches:
         for part in slices(batch, "text", SLICE):
-            found = span_runs(*utf8_bytes(part["text"]))
-            place, anchor, run = found["place"], found["anchor"], found["run"]
-            ids, keys = part["doc"].to_numpy()[found["row"]], part["row_key"].to_numpy()[found["row"]]
-            order = np.lexsort((place, keys, ids, run, anchor))
-            same = (np.diff(anchor[order]) == 0) & (np.diff(run[order]) == 0)
-            lead = order[np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(order)), 0))] if len(order) else order
-            again = np.zeros(len(order), bool)
-            again[order] = (ids[order] != ids[lead]) | (keys[order] != keys[lead]) | (place[order] != place[lead])
-            spread = mix(mix(ids.view(np.uint64)) + keys.view(np.uint64) + place.astype(np.uint64)).view(np.int64)
-            yield pa.record_batch({"anchor": np.where(again, spread, anchor), "run": run, "doc": ids, "row_key": keys, "place": np.where(again, ~place, place)})
+            whole, offsets = utf8_bytes(part["text"])
+            for at in range(0, max(1, len(whole)), SLICE):
+                data = whole[at:at + SLICE + SPAN - 1] if len(whole) > SLICE else whole
+                found = span_runs(data, offsets if len(whole) <= SLICE else np.array([0, len(data)]))
+                place, anchor, run = found["place"] + (at << 16), found["anchor"], found["run"]
+                ids, keys = part["doc"].to_numpy()[found["row"]], part["row_key"].to_numpy()[found["row"]]
+                order = np.lexsort((place, keys, ids, run, anchor))
+                same = (np.diff(anchor[order]) == 0) & (np.diff(run[order]) == 0)
+                lead = order[np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(order)), 0))] if len(order) else order
+                again = np.zeros(len(order), bool)
+                again[order] = (ids[order] != ids[lead]) | (keys[order] != keys[lead]) | (place[order] != place[lead])
+                spread = mix(mix(ids.view(np.uint64)) + keys.view(np.uint64) + place.astype(np.uint64)).view(np.int64)
+                yield pa.record_batch({"anchor": np.where(again, spread, anchor), "run": run, "doc": ids, "row_key": keys, "place": np.where(again, ~place, place)})
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of neighbouring spans in the listed runs: hash of the core, bytes to the left and right of it, start, first and last span."""
     for batch in batches:
         for part in slices(batch, "text", SLICE):
-            data, offsets = utf8_bytes(part["text"])
-            begin, anchor, length = unpacked(part["runs"].flatten().to_numpy())
-            row = np.repeat(np.arange(len(part)), np.diff(part["runs"].offsets.to_numpy()))
-            before = -anchor % GROUP  # groups lie at fixed distances from the anchor
-            count = -(-(before + length) // GROUP)
-            each = np.repeat(np.arange(len(row)), count)
-            start = (begin - before)[each] + GROUP * (np.arange(len(each)) - (np.cumsum(count) - count)[each])
-            row = row[each]
-            low, high = np.maximum(0, -start), np.minimum(GROUP - 1, np.diff(offsets)[row] - SPAN - start)
-            sides = []
-            for side in (0, SPAN):
-                own = np.zeros(len(start), np.int64)
-                for k in range(side, side + GROUP - 1):
-                    inside = (start + k >= 0) & (start + k < np.diff(offsets)[row])
-                    own = own << 8 | np.where(inside, data[np.clip(offsets[row] + start + k, 0, len(data) - 1)], 0)
-                sides.append(own)
-            core = SpanHashes(data).of(offsets[row] + start + GROUP - 1, offsets[row] + start + SPAN)
-            yield pa.record_batch({"core": core.view(np.int64), "before": sides[0], "after": sides[1], "doc": part["doc"].to_numpy()[row],
-                                   "row_key": part["row_key"].to_numpy()[row], "place": (start + GROUP) * 65536 + low * 256 + high})
+            runs = part["runs"].flatten().to_numpy()
+            owner = np.repeat(np.arange(len(part)), np.diff(part["runs"].offsets.to_numpy()))
+            done = 0
+            for data, starts, sizes, until in _windows(part):
+                here = slice(None) if len(sizes) > 1 else (runs >> 16 >= done) & (runs >> 16 < until)
+                done, row = until, owner[here]
+                begin, anchor, length = unpacked(runs[here])
+                before = -anchor % GROUP  # groups lie at fixed distances from the anchor
+                count = -(-(before + length) // GROUP)
+                each = np.repeat(np.arange(len(row)), count)
+                start = (begin - before)[each] + GROUP * (np.arange(len(each)) - (np.cumsum(count) - count)[each])
+                row = row[each]
+                low, high = np.maximum(0, -start), np.minimum(GROUP - 1, sizes[row] - SPAN - start)
+                sides = []
+                for side in (0, SPAN):
+                    own = np.zeros(len(start), np.int64)
+                    for k in range(side, side + GROUP - 1):
+                        inside = (start + k >= 0) & (start + k < sizes[row])
+                        own = own << 8 | np.where(inside, data[np.clip(starts[row] + start + k, 0, len(data) - 1)], 0)
+                    sides.append(own)
+                core = SpanHashes(data).of(starts[row] + start + GROUP - 1, starts[row] + start + SPAN)
+                yield pa.record_batch({"core": core.view(np.int64), "before": sides[0], "after": sides[1], "doc": part["doc"].to_numpy()[row],
+                                       "row_key": part["row_key"].to_numpy()[row], "place": (start + GROUP) * 65536 + low * 256 + high})
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the bytes covered by the listed runs out of each text."""
     for batch in batches:
-        size, removed, spans, kept, digest = [], [], [], [], []
-        for text, runs in zip(batch["text"], batch["runs"]):
-            data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.zeros(0, np.uint8)
-            edges = np.zeros(len(data) + 1, np.int64)
-            if runs.is_valid:
-                start, _, length = unpacked(runs.values.to_numpy())
-                np.add.at(edges, start, 1)
-                np.add.at(edges, start + length + SPAN - 1, -1)
-            covered = np.cumsum(edges[:-1]) > 0
-            rest = data[~covered].tobytes()
-            size.append(len(data))
-            spans.append(int((np.diff(np.r_[False, covered].astype(np.int8)) > 0).sum()))
-            removed.append(len(data) - len(rest))
-            kept.append(rest.decode(errors="ignore") if text.is_valid else None)
-            digest.append(hashlib.sha256(rest).hexdigest())
-        yield pa.record_batch({"document": batch["document"], "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
-                               "text": pa.array(kept, pa.string()), "kept_sha256": pa.array(digest, pa.string())})
+        for part in slices(batch, "text", SLICE):
+            size, removed, spans, kept, digest = [], [], [], [], []
+            for text, runs in zip(part["text"], part["runs"]):
+                data = memoryview(text.as_buffer() or b"") if text.is_valid else memoryview(b"")
+                first = last = np.zeros(0, np.int64)
+                if runs.is_valid:
+                    start, _, length = unpacked(np.sort(runs.values.to_numpy()))
+                    reach = np.maximum.accumulate(start + length + SPAN - 1)
+                    new = np.r_[True, start[1:] > reach[:-1]]
+                    first, last = start[new], reach[np.r_[new[1:], True]]
+                rest = b"".join([data[a:b] for a, b in zip(np.r_[0, last], np.r_[first, len(data)])])
+                size.append(len(data))
+                spans.append(len(first))
+                removed.append(len(data) - len(rest))
+                kept.append(rest.decode(errors="ignore") if text.is_valid else None)
+                digest.append(hashlib.sha256(rest).hexdigest())
+            yield pa.record_batch({"document": part["document"], "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
+                                   "text": pa.array(kept, pa.string()), "kept_sha256": pa.array(digest, pa.string())})
 
 
 def _listed(runs: DataFrame) -> DataFrame:
@@ -167,7 +191,7 @@ def remove_repeats(docs: DataFrame, keep: list[Column | str]) -> DataFrame:
     equal in doc_id and text are one document and get the same result. An empty table gives no rows.
     """
     rows = docs.select(F.struct(*keep).alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-                       F.hash("text").cast("long").alias("row_key"), "text")
+                       F.xxhash64("text").alias("row_key"), "text")
     runs = _judged(rows.select("doc", "row_key", "text").mapInArrow(_runs, "anchor long, run long, doc long, row_key long, place long"), "anchor", "run")
     runs = stored(runs.where("repeated or edge or place < 0").select("doc", "row_key", F.when(F.col("place") < 0, F.bitwise_not(F.col("place"))).otherwise(F.col("place")).alias("place"),
                                                                      (F.col("edge") & (F.col("place") >= 0)).alias("edge")))

@@ -29,6 +29,8 @@ def test_same_as_a_scan(spark):
     text = lambda n: " ".join(rng.choice(["a", "é", "word", "passage", "of", "text", "1234"]) + str(rng.randrange(90)) for _ in range(n))
     passages = [text(n) for n in (12, 18, 25, 60, 200)]
     texts = [None, "", "short", "x" * 99, "x" * 100, "x" * 101, "x" * 1000, "ab" * 300, "b" + "ab" * 300, passages[4], passages[4], "é" * 120]
+    long = text(165_000)  # over a megabyte, so that it is cut into windows
+    texts += [long[900_000:1_100_000], long, "x" + long, long[:1_048_700]]
     for _ in range(120):
         parts = [rng.choice([*passages, text(rng.randrange(1, 80))]) for _ in range(rng.randrange(1, 6))]
         cut = rng.randrange(30)
