@@ -2,67 +2,63 @@
 preparation from the feed.
 
 Loading writes two outputs from one parse: accepted rows to the typed price table and
-rejected lines, with a reason, to a quarantine table. ``load_new_files`` appends only
-files not yet in the typed table; each append is one job whose output is committed
-atomically, so a rerun after a stop loads no file twice and skips none.
+rejected lines, with a reason, to a quarantine table. A ledger of loaded files is written
+last, so a rerun after a stop loads no file twice and skips none.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.plans.prepare import prepare, write_prepared
-from pricewise.session import materialize, output_path
-from pricewise.sources.feed import PARSED_COLUMNS, feed_rejects, file_check, load_feed, split_feed
+from pricewise.plans.prepare import PREPARED_COLUMNS, prepare
+from pricewise.session import materialize
+from pricewise.sources.feed import PARSED_COLUMNS, feed_rejects, file_check, split_feed
+from pricewise.sources.stored_tables import complete_parts, replace_stored, table_home
 from pricewise.sources.tables import read_table
 
+TYPED, QUARANTINE, LEDGER = "feed_prices", "feed_rejects", "feed_loaded"
+
 
 def feed_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The feed lines and the manifest."""
     return read_table(spark, folder, "price_feed_lines"), read_table(spark, folder, "feed_files")
 
 
-def write_feed(parsed: DataFrame, table_path: str, reject_path: str, mode: str = "overwrite") -> None:
-    """Write accepted rows and quarantined lines of an already parsed feed.
+def load_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, home: str) -> None:
+    """Load the listed files whose lines have landed and that the ledger doesn't hold yet.
 
-    The parse is checkpointed first, so both writes read the same parsed lines and the
-    parse runs once.
+    One batch goes to the typed table, to the quarantine table and last to the ledger. Readers take only the batches that the
+    ledger holds, so a batch that was stopped before its end is as if it had never been, and its files load next time.
     """
-    parsed = materialize(parsed)
-    parsed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS).write.mode(mode).parquet(table_path)
-    parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-        mode).parquet(reject_path)
+    done = complete_parts(spark, f"{home}/{LEDGER}")
+    todo = files.join(spark.read.parquet(*done), "file_name", "left_anti") if done else files
+    # Fixed first, so that a file that lands meanwhile isn't taken for loaded.
+    present = materialize(lines.join(todo, "file_name", "left_semi").select("file_name").distinct())
+    if done and present.isEmpty():
+        return
+    parsed, batch = materialize(split_feed(lines, present)), uuid.uuid4().hex
+    parsed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS).write.parquet(f"{home}/{TYPED}/{batch}")
+    parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.parquet(f"{home}/{QUARANTINE}/{batch}")
+    present.write.parquet(f"{home}/{LEDGER}/{batch}")
 
 
-def load_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, table_path: str,
-                   reject_path: str) -> int:
-    """Append the lines of listed files that are not yet in the typed table or quarantine.
-
-    Returns the number of files loaded. Idempotent: files already present are skipped.
-    """
-    done = None
-    for path in (table_path, reject_path):
-        try:
-            seen = spark.read.parquet(path).select("file_name").distinct()
-        except Exception:  # the table does not exist yet
-            continue
-        done = seen if done is None else done.union(seen).distinct()
-    todo = files if done is None else files.join(done, "file_name", "left_anti")
-    parsed = split_feed(lines, todo)
-    write_feed(parsed, table_path, reject_path, mode="append")
-    return todo.count()
+def loaded(spark: SparkSession, home: str, table: str) -> DataFrame:
+    """All rows of the typed or the quarantine table that belong to finished batches."""
+    return spark.read.parquet(*(f"{home}/{table}/{part.rsplit('/', 1)[1]}" for part in complete_parts(spark, f"{home}/{LEDGER}")))
 
 
 def load_price_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed price rows of the landed feed, written to the typed table and read back.
+    """Load what has landed since the last run and return the whole typed table.
 
-    Rejected lines go to a quarantine table beside it in the same pass.
+    Rejected lines go to a quarantine table beside it.
     """
     lines, files = feed_tables(spark, folder)
-    table, rejects = output_path(spark, "feed_prices"), output_path(spark, "feed_rejects")
-    write_feed(split_feed(lines, files), table, rejects)
-    return spark.read.parquet(table)
+    home = table_home(spark, folder)
+    load_new_files(spark, lines, files, home)
+    return loaded(spark, home, TYPED)
 
 
 def price_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,10 +75,8 @@ def feed_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_prices_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, then prepare and store the cleaned price table from its rows."""
-    lines, files = feed_tables(spark, folder)
-    rows = load_feed(lines, files).select("month_yr", "spices", "location", "grade", "price")
-    prepared, _ = prepare(rows)
-    return write_prepared(prepared, output_path(spark, "prepared_prices_feed"))
+    prepared, _ = prepare(load_price_feed(spark, folder).drop("file_name", "line_no"))
+    return replace_stored(prepared.select(*PREPARED_COLUMNS), folder, "prepared_feed_prices")
 
 
 # Reference SQL (DuckDB) for the feed parse: lines of listed files, one per key, split on

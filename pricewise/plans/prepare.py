@@ -20,7 +20,7 @@ whole-stage-codegen pass with no join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import astuple, dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,14 @@ from pricewise.operators.features import STAT_LABELS
 from pricewise.operators.profile import drop_all_duplicates
 from pricewise.operators.ranking import order_statistics
 from pricewise.session import materialize, output_path
+from pricewise.sources.stored_tables import read_stored, replace_stored
 from pricewise.sources.tables import price_rows
 
 PREPARED_COLUMNS = ("month_yr", "spices", "location", "grade", "price", "price_capped",
                     "price_band", "price_norm", "price_date")
 FENCE_K = 1.5
+# Name of the stored record of fitted values.
+FIT = "preparation_fit"
 
 
 @dataclass
@@ -189,6 +192,19 @@ def _prepare_with_kept(df: DataFrame, as_written: bool = False):
     return apply_parameters(kept, params, as_written), params, kept
 
 
+def stored_fit(history: DataFrame, source: str) -> PreparationParameters:
+    """The values fitted on ``history``, from the table ``preparation_fit`` of ``source`` if it was made from the same rows, else fitted and stored."""
+    spark = history.sparkSession
+    rows, content = history.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)")).cast("string")).first()
+    known = read_stored(spark, source, FIT)
+    found = known.where((F.col("rows") == rows) & F.col("content").eqNullSafe(F.lit(content))).first() if known is not None else None
+    if found is None:
+        params = fit_parameters(materialize(unique_rows(history)))
+        record = spark.createDataFrame([(*astuple(params), rows, content)], f"{PreparationParameters.SCHEMA}, rows bigint, content string")
+        found = replace_stored(record.coalesce(1), source, FIT).first()
+    return PreparationParameters(**{f.name: found[f.name] for f in fields(PreparationParameters)})
+
+
 def parameters_frame(kept: DataFrame, params: PreparationParameters) -> DataFrame:
     """The parameters as a one-row DataFrame (built on the kept rows' plan)."""
     return kept.limit(1).groupBy().agg(F.count(F.lit(1)).alias("_one")).select(*params.as_columns())
@@ -200,13 +216,6 @@ def write_prepared(prepared: DataFrame, path: str) -> DataFrame:
     return prepared.sparkSession.read.parquet(path)
 
 
-def prepare_and_store(df: DataFrame, path: str | None = None, as_written: bool = False) -> DataFrame:
-    """Run the preparation and store the table; returns the stored table."""
-    prepared, _ = prepare(df, as_written)
-    target = path or output_path(df.sparkSession, "prepared_prices")
-    return write_prepared(prepared, target)
-
-
 __all__ = [
     "PREPARED_COLUMNS",
     "PreparationParameters",
@@ -214,7 +223,6 @@ __all__ = [
     "fit_parameters",
     "parameters_frame",
     "prepare",
-    "prepare_and_store",
     "unique_rows",
     "write_prepared",
 ]

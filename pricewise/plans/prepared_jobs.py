@@ -1,5 +1,5 @@
 """Jobs over the prepared price table: the stored preparation itself, its parameters and
-checks, distribution diagnostics, power transforms, encodings, trends and forecasts.
+checks, distribution diagnostics, power transforms, encodings and trends.
 
 Every job starts from ``prepared_prices(spark, folder)``, which runs the preparation
 (deduplicate, fit, apply) on ``spice_prices``.
@@ -10,27 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise import PRICE_COLUMNS
 from pricewise.operators import diagnostics as diag
 from pricewise.operators import power, trends
 from pricewise.operators.features import dummies, log_transform, one_hot
-from pricewise.operators.forecast import backtest, forecast
 from pricewise.operators.profile import missing_profile
 from pricewise.plans.prepare import (
     PREPARED_COLUMNS,
+    apply_parameters,
     cap_column,
     parameters_frame,
     prepare,
+    stored_fit,
     stored_prepared,
     stored_unique_rows,
-    write_prepared,
 )
-from pricewise.session import output_path
-from pricewise.sources.tables import read_prices
+from pricewise.sources.stored_tables import replace_stored
+from pricewise.sources.tables import price_rows, read_prices
 
 # Items followed by the seasonal series report.
 SEASONAL_ITEMS = ("CORIANDER", "TURMERIC", "SAFFRON", "CARDAMOM(LARGE)", "CUMIN")
-# Months ahead covered by the price forecast.
-FORECAST_HORIZON = 12
+# Rows loaded from here on count as new.
+NEW_SINCE = "2024-01-01 00:00:00"
 # Text columns of the prepared table turned into indicators.
 DUMMY_COLUMNS = ("spices", "location", "grade", "price_band")
 
@@ -44,9 +45,22 @@ def prepared_prices(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- the preparation
 
 def prepare_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare the price table and store it (replacing any old copy); returns the stored table."""
+    """Prepare the price table and store it as ``prepared_prices`` in place of any old one; returns the stored table."""
     prepared, _ = prepare(read_prices(spark, folder))
-    return write_prepared(prepared, output_path(spark, "prepared_prices"))
+    return replace_stored(prepared.select(*PREPARED_COLUMNS), folder, "prepared_prices")
+
+
+def prepare_new_prices(spark: SparkSession, folder: str, cutoff: str = NEW_SINCE) -> DataFrame:
+    """Prepare the rows loaded since ``cutoff`` with the values fitted on all earlier ones.
+
+    The fitted values are stored as ``preparation_fit``, and used again as long as the earlier rows are the same. A new
+    row that repeats any row of the table is left out.
+    """
+    prices = read_prices(spark, folder)
+    since = F.lit(cutoff).cast(prices.schema["loaded_at"].dataType)
+    params = stored_fit(price_rows(prices.where(F.col("loaded_at") < since)), folder)
+    alone = price_rows(prices, ("loaded_at",)).groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"), F.max("loaded_at").alias("_loaded"))
+    return apply_parameters(alone.where((F.col("_copies") == 1) & (F.col("_loaded") >= since)), params)
 
 
 def preparation_parameters(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,12 +295,6 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_series(prepared_prices(spark, folder))
 
 
-def monthly_price_forecast(spark: SparkSession, folder: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """Trend-plus-season forecast of the monthly mean price per item and market."""
-    series = trends.monthly_series(prepared_prices(spark, folder))
-    return forecast(series, ["spices", "location"], horizon)
-
-
 def yearly_change_by_item(spark: SparkSession, folder: str) -> DataFrame:
     """Mean price per item and year with the change from the item's previous year present.
 
@@ -319,14 +327,6 @@ def grade_premium_by_item(spark: SparkSession, folder: str) -> DataFrame:
                          F.when(F.col("item_mean") != 0, F.col("mean_price") / F.col("item_mean")).alias("premium"))
 
 
-def forecast_backtest(spark: SparkSession, folder: str, holdout: int = FORECAST_HORIZON) -> DataFrame:
-    """Held-out accuracy of the monthly forecast: refit without each series' last
-    ``holdout`` months and compare its mean absolute error with a seasonal-naive forecast."""
-    series = trends.monthly_series(prepared_prices(spark, folder))
-    return backtest(series, ["spices", "location"], holdout)
-
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The prepared rows over a view named ``spice_prices``, and the jobs built on them.
 
@@ -368,6 +368,20 @@ def _on_prepared(body: str) -> str:
 
 PREPARE_PRICES_SQL = PREPARED_PRICES_SQL
 
+# New rows with the values fitted on the rows loaded before them.
+PREPARE_NEW_PRICES_SQL = _PREPARATION_STEPS.replace("FROM spice_prices)", f"FROM spice_prices WHERE loaded_at < TIMESTAMP '{NEW_SINCE}')") + f""",
+alone AS (SELECT month_yr, spices, location, grade, price
+          FROM (SELECT * REPLACE (CASE WHEN isnan(price) THEN NULL ELSE price END AS price) FROM spice_prices)
+          GROUP BY month_yr, spices, location, grade, price HAVING count(*) = 1 AND max(loaded_at) >= TIMESTAMP '{NEW_SINCE}'),
+banded AS (SELECT alone.*, least(greatest(price, lo), hi) AS capped FROM alone, f)
+SELECT month_yr, spices, coalesce(location, (SELECT location FROM lm)) AS location, grade, coalesce(price, med) AS price,
+       CASE WHEN price IS NULL THEN cmean ELSE capped END AS price_capped,
+       CASE WHEN price IS NULL THEN (SELECT band FROM bm) WHEN capped <= cq1 THEN 'low' WHEN capped <= cmean THEN 'medium' ELSE 'high' END AS price_band,
+       CASE WHEN nmax > nmin THEN (CASE WHEN price IS NULL THEN cmean ELSE capped END - nmin) / (nmax - nmin) END AS price_norm,
+       CASE WHEN regexp_full_match(month_yr, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+            THEN try_strptime(month_yr, '%d-%m-%Y')::DATE END AS price_date
+FROM banded, f, e, nm"""
+
 PREPARATION_PARAMETERS_SQL = _PREPARATION_STEPS + """
 SELECT (SELECT count(*) FROM kept)::BIGINT AS rows_kept, q.q1, q.q3, f.lo, f.hi,
        e.cmin AS capped_min, e.cq1 AS capped_q1, e.cmean AS capped_mean, e.cmax AS capped_max,

@@ -21,7 +21,8 @@ from pricewise.operators.names import spelling_names
 from pricewise.operators.ranking import approx_quantiles, exact_quantiles, global_rank
 from pricewise.operators.trends import spread_by
 from pricewise.session import materialize, output_path
-from pricewise.sources.tables import price_rows, read_prices, save_table
+from pricewise.sources.stored_tables import replace_stored
+from pricewise.sources.tables import declared_table, price_rows, read_prices, save_table
 
 # Market counted by the row-count check.
 MARKET = "Marrowgate"
@@ -94,20 +95,22 @@ def mark_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_price_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the rows that keep the price table's rules, and apart from them the others.
+    """Store the rows that keep the price table's rules in place of any old table, and apart from them the others.
 
-    Returns all rows with the columns whose rule they break.
+    The table is declared in the session's catalog as ``price_table``, with its text lengths and required columns. Returns all rows with the
+    columns whose rule they break.
     """
     checked = price_rows(_prices(spark, folder)).withColumn("broken", broken_columns(PRICE_COLUMNS, TEXT_LENGTHS))
-    kept = save_table(checked.where(F.size("broken") == 0).drop("broken"), output_path(spark, "price_table"))
-    aside = save_table(checked.where(F.size("broken") > 0), output_path(spark, "price_table_rejects"))
+    aside = replace_stored(checked.where(F.size("broken") > 0), folder, "price_table_rejects")
+    kept = replace_stored(checked.where(F.size("broken") == 0).drop("broken"), folder, "price_table")
+    declared_table(kept, "price_table", TEXT_LENGTHS)
     return kept.withColumn("broken", F.array().cast("array<string>")).unionByName(aside)
 
 
 def name_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """The name of every spelling of an item or market, stored as a table."""
+    """The name of every spelling of an item or market, stored as ``name_dictionary`` in place of any old one."""
     names = [spelling_names(_prices(spark, folder), c) for c in ("spices", "location")]
-    return save_table(names[0].unionByName(names[1]), output_path(spark, "name_dictionary"))
+    return replace_stored(names[0].unionByName(names[1]), folder, "name_dictionary")
 
 
 # ---------------------------------------------------------------- moments and modes

@@ -85,6 +85,21 @@ def create_table(spark: SparkSession, name: str, schema: StructType, database: s
     return spark.table(name)
 
 
+def declared_table(stored: DataFrame, name: str, lengths: dict[str, int]) -> DataFrame:
+    """Declare stored rows as the catalog table ``name``, in place of any old declaration.
+
+    Text columns take at most as many characters as ``lengths`` says: Spark refuses inserts that are longer. Every column is
+    declared as required, which Parquet tables don't enforce, so check rows for missing values before an insert. The files of an older
+    declaration stay where they are.
+    """
+    spark = stored.sparkSession
+    kinds = {f.name: f"VARCHAR({lengths[f.name]})" if f.name in lengths else f.dataType.simpleString() for f in stored.schema.fields}
+    location = stored.inputFiles()[0].rsplit("/", 1)[0]
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"CREATE TABLE `{name}` ({', '.join(f'`{c}` {kind} NOT NULL' for c, kind in kinds.items())}) USING parquet LOCATION '{location}'")
+    return spark.table(name)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                mode: str = "overwrite", num_partitions: int | None = None) -> None:
     """Replace a database table with the rows of ``df`` (no index column).

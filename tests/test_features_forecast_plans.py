@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,18 +40,18 @@ def test_impute_blanks_ignores_blank_mode(spark):
 
 
 def test_forecast_recovers_trend_and_season(spark):
-    # Made-up noise-free monthly series: a straight trend plus a fixed monthly pattern.
+    # Made-up noise-free monthly series of logarithms: a straight trend plus a fixed monthly pattern.
     season = [3.0, -1.0, 0.5, 2.0, -2.0, 1.0, 0.0, -0.5, 1.5, -3.0, 0.5, -2.0]
     rows = []
     for t in range(48):
         year, month = 2018 + t // 12, t % 12 + 1
-        rows.append(("X", "M", dt.date(year, month, 1), 100.0 + 0.5 * t + season[month - 1]))
-    series = spark.createDataFrame(rows, "spices string, location string, period date, mean_price double")
+        rows.append(("X", "M", dt.date(year, month, 1), 5.0 + 0.01 * t + 0.1 * season[month - 1]))
+    series = spark.createDataFrame(rows, "spices string, location string, period date, y double")
     out = forecast(series, ["spices", "location"], 12).orderBy("period").collect()
     assert len(out) == 12 and out[0].period == dt.date(2022, 1, 1)
     for i, r in enumerate(out):
         t = 48 + i
-        assert r.forecast_price == pytest.approx(100.0 + 0.5 * t + season[i], abs=1e-6)
+        assert r.price == pytest.approx(math.exp(5.0 + 0.01 * t + 0.1 * season[i]), rel=1e-9) == pytest.approx(r.upper, rel=1e-5)
     score = backtest(series, ["spices", "location"], 12).first()
     assert score.mae_model < 1e-6 < score.mae_naive
 

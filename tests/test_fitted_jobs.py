@@ -130,106 +130,6 @@ def test_kde_by_brute_force(spark, case):
         assert math.isclose(r.density, d, rel_tol=1e-7, abs_tol=1e-15)
 
 
-# ---------------------------------------------------------------- forecasts
-
-Z_95 = 1.959963984540054
-
-
-def _series(folder):
-    """Monthly series per (item, market) from the reference SQL: {key: {t: mean or None}}."""
-    out: dict[tuple, dict[int, float | None]] = {}
-    for item, market, period, _n, mean, _lo, _hi in duck(folder).execute(prepared_jobs.MONTHLY_SERIES_SQL).fetchall():
-        t = (period.year - 1970) * 12 + period.month - 1
-        out.setdefault((item, market), {})[t] = mean
-    return out
-
-
-def _fit(points):
-    """Least squares on one indicator per seen calendar month plus the month index.
-
-    When every month is seen once the slope is not identified and is taken as zero.
-    Returns (levels by month, slope, overall level, last t, residual sd or None).
-    """
-    ts = np.array(sorted(points), dtype=float)
-    ys = np.array([points[int(t)] for t in ts])
-    months = (ts.astype(int) % 12) + 1
-    seen = sorted(set(months.tolist()))
-    ind = np.array([[1.0 if m == k else 0.0 for k in seen] for m in months])
-    full = np.column_stack([ind, ts])
-    if np.linalg.matrix_rank(full) == full.shape[1]:
-        coef = np.linalg.lstsq(full, ys, rcond=None)[0]
-        levels, b = dict(zip(seen, coef[:-1])), float(coef[-1])
-    else:
-        levels, b = {k: float(ys[months == k].mean()) for k in seen}, 0.0
-    a = ys.mean() - b * ts.mean()
-    resid = ys - np.array([levels[m] for m in months]) - b * ts
-    sd = float(np.std(resid, ddof=1)) if len(ys) > 1 else None
-    return levels, b, a, int(ts.max()), sd
-
-
-def _predict(fit, horizon):
-    levels, b, a, last, sd = fit
-    return {t: levels.get(t % 12 + 1, a) + b * t for t in range(last + 1, last + horizon + 1)}, sd
-
-
-@pytest.mark.parametrize("folder_name", FOLDERS)
-def test_forecast_by_full_least_squares(spark, data_root, folder_name):
-    folder = f"{data_root}/{folder_name}"
-    expected = {}
-    for key, pts in _series(folder).items():
-        present = {t: y for t, y in pts.items() if y is not None}
-        if present:
-            expected[key] = _predict(_fit(present), prepared_jobs.FORECAST_HORIZON)
-    got: dict[tuple, dict[int, tuple]] = {}
-    for r in prepared_jobs.monthly_price_forecast(spark, folder).collect():
-        t = (r.period.year - 1970) * 12 + r.period.month - 1
-        got.setdefault((r.spices, r.location), {})[t] = (r.forecast_price, r.lower_price, r.upper_price)
-    assert set(got) == set(expected)
-    for key, (points, sd) in expected.items():
-        assert set(got[key]) == set(points), key
-        for t, p in points.items():
-            f, lo, hi = got[key][t]
-            tol = 1e-6 * max(1.0, abs(p))
-            assert abs(f - p) <= tol, (key, t, f, p)
-            if sd is None:
-                assert lo is None and hi is None
-            else:
-                assert abs(lo - (p - Z_95 * sd)) <= tol and abs(hi - (p + Z_95 * sd)) <= tol
-
-
-def _mean_abs(pairs):
-    d = [abs(x - y) for x, y in pairs if x is not None and y is not None]
-    return sum(d) / len(d) if d else None
-
-
-@pytest.mark.parametrize("folder_name", FOLDERS)
-def test_backtest_by_refitting_each_series(spark, data_root, folder_name):
-    folder = f"{data_root}/{folder_name}"
-    h = prepared_jobs.FORECAST_HORIZON
-    expected = {}
-    for key, pts in _series(folder).items():
-        end = max(pts)
-        held = {t: y for t, y in pts.items() if t > end - h}
-        train = {t: y for t, y in pts.items() if t <= end - h and y is not None}
-        pred = _predict(_fit(train), h)[0] if train else {}
-        expected[key] = (
-            sum(y is not None for y in held.values()),
-            _mean_abs((y, pred.get(t)) for t, y in held.items()),
-            _mean_abs((y, pts.get(t - 12)) for t, y in held.items()),
-        )
-    got = {(r.spices, r.location): (r.months, r.mae_model, r.mae_naive)
-           for r in prepared_jobs.forecast_backtest(spark, folder).collect()}
-    assert set(got) == set(expected)
-    for key, (months, mae_model, mae_naive) in expected.items():
-        g = got[key]
-        assert g[0] == months, key
-        for a, b in ((g[1], mae_model), (g[2], mae_naive)):
-            if b is None:
-                assert a is None, key
-            else:
-                assert a == pytest.approx(b, rel=1e-6, abs=1e-6), key
-
-
 # ---------------------------------------------------------------- indicator encoding
 
 @pytest.mark.parametrize("folder_name", FOLDERS)

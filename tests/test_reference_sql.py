@@ -50,6 +50,7 @@ PAIRS = {
     "variance_screen": (price_jobs.variance_screen, price_jobs.VARIANCE_SCREEN_SQL),
     "price_profile": (price_jobs.price_profile, price_jobs.PRICE_PROFILE_SQL),
     "prepare_prices": (prepared_jobs.prepare_prices, prepared_jobs.PREPARE_PRICES_SQL),
+    "prepare_new_prices": (prepared_jobs.prepare_new_prices, prepared_jobs.PREPARE_NEW_PRICES_SQL),
     "preparation_parameters": (prepared_jobs.preparation_parameters, prepared_jobs.PREPARATION_PARAMETERS_SQL),
     "prepared_missing_counts": (prepared_jobs.prepared_missing_counts, prepared_jobs.PREPARED_MISSING_COUNTS_SQL),
     "medium_band_locations": (prepared_jobs.medium_band_locations, prepared_jobs.MEDIUM_BAND_LOCATIONS_SQL),
