@@ -1,7 +1,7 @@
 """N-best piece encoding of texts over a SentencePiece vocabulary, and exact decoding.
 
 Pieces never continue over the start of a run of spaces, so a text is cut there and the lattice of
-each distinct chunk is searched once per batch. A forward Viterbi pass gives the best score from the
+each distinct chunk is searched once per slice, and that of a common one once per worker. A forward Viterbi pass gives the best score from the
 start of a chunk to every place in it. That score is an exact heuristic for a backward A* search,
 which therefore finds the next best segmentations in order without detours. Chunks are independent, so the
 n best segmentations of a text differ from its best one in the n - 1 chunks with the closest runner-up.
@@ -29,6 +29,8 @@ from pricewise.llm.text_hashing import mix, powers, slices, utf8_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 3
 SPACE = 32
+#: Chunks whose segmentations a worker remembers.
+KNOWN = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,6 +71,7 @@ class Vocabulary:
         self.lengths = np.array([len(p) for p in self.pieces])
         self.starts = np.cumsum([0, *self.lengths[:-1]])
         self.data = np.frombuffer(b"".join(self.pieces), np.uint8)
+        self.known = Known()
 
     @staticmethod
     def _hash(piece: bytes) -> int:
@@ -193,14 +196,79 @@ class Lattice:
         return self.found[chunk]
 
 
-def _runners_up(lattice: Lattice, chunks: np.ndarray, n: int) -> list[dict]:
-    """The segmentations of a text after its best one: score, and the pieces that replace others."""
-    gaps = lattice.gap[chunks]
+class Known:
+    """Best segmentations of chunks that came up more than once, so that common words are searched once per worker and not once per slice."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.counts, self.at, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.total, self.gap = np.zeros((2, 0))
+        self.options: dict[tuple[int, int], list[tuple[float, list[int]]]] = {}
+
+
+class Segments:
+    """The distinct chunks of a slice, those known from earlier slices included."""
+
+    def __init__(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, vocab: Vocabulary):
+        self.hashes, self.data, self.starts, self.lengths, self.vocab = hashes, data, starts, lengths, vocab
+        known = self.known = vocab.known
+        spot = np.searchsorted(known.hashes, hashes)
+        hit = np.r_[known.hashes, np.uint64(0)][spot] == hashes
+        hit &= spot < len(known.hashes)
+        fresh, spot = np.flatnonzero(~hit), spot[hit]
+        self.place = np.full(len(hashes), -1)
+        self.place[fresh] = np.arange(len(fresh))
+        self.counts, self.at = np.zeros((2, len(hashes)), np.int64)
+        self.total, self.gap = np.zeros((2, len(hashes)))
+        self.best = known.ids
+        self.counts[hit], self.at[hit], self.total[hit], self.gap[hit] = known.counts[spot], known.at[spot], known.total[spot], known.gap[spot]
+        if len(fresh):
+            own = self.lattice = Lattice(data[_ranges(starts[fresh], lengths[fresh])], lengths[fresh], vocab)
+            self.best = np.concatenate([known.ids, own.best])
+            self.counts[fresh], self.at[fresh], self.total[fresh], self.gap[fresh] = own.counts, own.at + len(known.ids), own.total, own.gap
+
+    def n_best(self, chunks: np.ndarray, n: int) -> dict[int, list[tuple[float, list[int]]]]:
+        """The n best segmentations of each of some distinct chunks."""
+        options, out = self.known.options, {}
+        if len(options) > KNOWN // 4:
+            options.clear()
+        keys = dict(zip(chunks.tolist(), self.hashes[chunks].tolist()))
+        again = np.array([c for c in keys if self.place[c] < 0 and (keys[c], n) not in options], np.int64)
+        late = Lattice(self.data[_ranges(self.starts[again], self.lengths[again])], self.lengths[again], self.vocab) if len(again) else None
+        places = dict(zip(again.tolist(), range(len(again))))
+        for c, key in keys.items():
+            if (key, n) not in options:
+                options[key, n] = late.n_best(places[c], n) if c in places else self.lattice.n_best(self.place[c], n)
+            out[c] = options[key, n]
+        return out
+
+    def remember(self, often: np.ndarray) -> None:
+        """Keep the new chunks marked ``often``; once there are too many, only the marked ones of this slice stay."""
+        known = self.known
+        keep = often & (self.place >= 0)
+        if len(known.hashes) + keep.sum() > KNOWN:
+            keep, old = often, np.zeros(0, np.int64)
+        else:
+            old = np.arange(len(known.hashes))
+        hashes = np.concatenate([known.hashes[old], self.hashes[keep]])
+        order = np.argsort(hashes)
+        joined = lambda name: np.concatenate([getattr(known, name)[old], getattr(self, name)[keep]])[order]
+        counts, at, total, gap = (joined(name) for name in ("counts", "at", "total", "gap"))
+        known.hashes, known.counts, known.total, known.gap = hashes[order], counts, total, gap
+        known.ids, known.at = self.best[_ranges(at, counts)], np.cumsum(counts) - counts
+
+
+def _closest(gaps: np.ndarray, n: int) -> np.ndarray:
+    """Places of the n - 1 chunks of a text whose second best segmentation is closest to the best one."""
     close = np.argsort(gaps, kind="stable")[:n - 1] if len(gaps) < 4 * n else np.argpartition(gaps, n - 1)[:n - 1]
-    close = np.sort(close[np.isfinite(gaps[close])])
+    return np.sort(close[np.isfinite(gaps[close])])
+
+
+def _runners_up(lattice: Segments, chunks: np.ndarray, close: np.ndarray, found: dict[int, list[tuple[float, list[int]]]], n: int) -> list[dict]:
+    """The segmentations of a text after its best one: score, and the pieces that replace others."""
     before = np.cumsum(lattice.counts[chunks]) - lattice.counts[chunks]
     total = float(lattice.total[chunks].sum())
-    options = [[(option[0] - lattice.total[chunks[i]], rank, i, option[1]) for rank, option in enumerate(lattice.n_best(chunks[i], n))] for i in close]
+    options = [[(option[0] - lattice.total[chunks[i]], rank, i, option[1]) for rank, option in enumerate(found[chunks[i]])] for i in close]
     ranked = sorted(itertools.product(*options), key=lambda own: (-sum(x[0] for x in own), [x[1] for x in own]))
     return [{"score": total + float(sum(x[0] for x in own)),
              "changes": [{"at": int(before[i]), "pieces": int(lattice.counts[chunks[i]]), "ids": ids} for _, rank, i, ids in own if rank]} for own in ranked[1:n]]
@@ -225,18 +293,23 @@ def encode_texts(text: pa.Array, vocab: Vocabulary, n: int = N_BEST) -> dict[str
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(mix(np.arange(1, 257))[data] * power[:len(data)], out=sums[1:])
     hashes = (sums[starts + lengths] - sums[starts]) * inverse[starts] if len(starts) else np.zeros(0, np.uint64)
-    _, chosen, chunks = np.unique(hashes, return_index=True, return_inverse=True)
+    distinct, chosen, chunks = np.unique(hashes, return_index=True, return_inverse=True)
     if not len(starts):
         none = pa.array([[]] * len(text), pa.list_(pa.int32()))
         return {"ids": none, "score": pa.array([0.0] * len(text)), "runners_up": pa.array([[]] * len(text), _RUNNERS_UP), "exact": pa.array([True] * len(text))}
-    lattice = Lattice(data[_ranges(starts[chosen], lengths[chosen])], lengths[chosen], vocab)
+    lattice = Segments(distinct, data, starts[chosen], lengths[chosen], vocab)
     ids = lattice.best[_ranges(lattice.at[chunks], lattice.counts[chunks])]
     ends = np.r_[0, np.cumsum(lattice.counts[chunks])][rows]
     scores = np.r_[0, np.cumsum(lattice.total[chunks])]
     decoded, sizes = vocab.decode(ids), np.r_[0, np.cumsum(vocab.lengths[ids])][ends]
     exact = [np.array_equal(decoded[a:b], data[c:d]) for a, b, c, d in zip(sizes[:-1], sizes[1:], offsets[:-1], offsets[1:])]
+    own = [chunks[a:b] for a, b in zip(rows[:-1], rows[1:])]
+    close = [_closest(lattice.gap[c], n) if n > 1 else c[:0] for c in own]
+    found = lattice.n_best(np.unique(np.concatenate([c[k] for c, k in zip(own, close)])), n)
+    runners_up = [_runners_up(lattice, c, k, found, n) if len(c) and n > 1 else [] for c, k in zip(own, close)]
+    lattice.remember(np.bincount(chunks) > 1)
     return {"ids": pa.ListArray.from_arrays(ends.astype(np.int32), ids), "score": pa.array(scores[rows[1:]] - scores[rows[:-1]]),
-            "runners_up": pa.array([_runners_up(lattice, chunks[a:b], n) if b > a and n > 1 else [] for a, b in zip(rows[:-1], rows[1:])], _RUNNERS_UP),
+            "runners_up": pa.array(runners_up, _RUNNERS_UP),
             "exact": pa.array(exact)}
 
 
