@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm.tables import read_corpus, stored
+from pricewise.llm.text_hashing import mix
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words left to the knapsack; the budget above it is filled with the longest documents first.
+#: Words left to the knapsack; the budget above it is filled length by length, in an order that the seed gives.
 KNAPSACK_WORDS = 20_000
 #: Hash ranges in which the documents of one source and length are counted before they are ranked.
 HASH_RANGES = 1024
+SEED = 17
 
 
 def word_count(text: Column) -> Column:
@@ -47,14 +49,17 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
     return rows.select("source", "source_size", F.least("limit", F.coalesce(open_level * F.col("weight"), "limit")).alias("target"))
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their lengths sum to ``budget`` or just below."""
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = SEED) -> np.ndarray:
+    """How many documents of each length to take so that their lengths sum to ``budget`` or just below.
+
+    What proportional shares leave over goes through the lengths in a seeded order, so that neither short nor long documents come first.
+    """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
     taken = (counts * (budget / total)).astype(np.int64)
     left = budget - int((lengths * taken).sum())
-    order = np.argsort(-lengths)
+    order = np.argsort(mix(lengths.astype(np.uint64) + mix(np.array([seed], np.uint64))))
     for reserve in (KNAPSACK_WORDS, 0):
         if left <= 2 * KNAPSACK_WORDS:
             break
@@ -84,17 +89,17 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     return taken
 
 
-def _plan(rows: pd.DataFrame) -> pd.DataFrame:
+def _plan(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Whole epochs and further documents of each length of one source."""
     rows = rows.sort_values("size")
     total, target = int(rows["source_size"].iloc[0]), int(round(rows["target"].iloc[0]))
     whole = target // total
-    extra = fit_lengths(rows["size"].to_numpy(), rows["n"].to_numpy(), target - whole * total)
+    extra = fit_lengths(rows["size"].to_numpy(), rows["n"].to_numpy(), target - whole * total, seed)
     return rows[["key", "size"]].assign(whole=whole, extra=extra)
 
 
 def mix_sources(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-                most: float = 2, seed: int = 17) -> DataFrame:
+                most: float = 2, seed: int = SEED) -> DataFrame:
     """Decide how often each document is taken so that the sources meet their target shares.
 
     ``docs`` needs doc_id, source and text. Returns one row per document: document (a struct of
@@ -112,7 +117,7 @@ def mix_sources(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = (
     part = F.shiftrightunsigned("rank", 64 - HASH_RANGES.bit_length() + 1)
     ranges = narrow.where("size > 0").groupBy("key", "size", part.alias("part")).agg(F.count("*").alias("n"))
     lengths = ranges.groupBy("key", "size").agg(F.sum("n").alias("n")).join(targets.drop("source"), "key")
-    plan = stored(lengths.groupBy("key").applyInPandas(_plan, "key string, size long, whole long, extra long"))
+    plan = stored(lengths.groupBy("key").applyInPandas(lambda rows: _plan(rows, seed), "key string, size long, whole long, extra long"))
 
     before = Window.partitionBy("key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     last = (ranges.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).join(plan, ["key", "size"])

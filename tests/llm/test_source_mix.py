@@ -57,3 +57,11 @@ def test_fitted_lengths_fill_the_budget():
         assert (taken >= 0).all() and (taken <= counts).all()
         assert 0 <= budget - (lengths * taken).sum() <= 5
     assert fit_lengths(np.array([7]), np.array([3]), 15).tolist() == [2]
+
+
+def test_short_and_long_documents_alike():
+    lengths = np.arange(1000, 3000)
+    taken = fit_lengths(lengths, np.ones(2000, np.int64), int(lengths.sum()) // 2)
+    assert int(lengths.sum()) // 2 - (lengths * taken).sum() in range(3)
+    assert 0.4 < taken[:1000].mean() < 0.6 and 0.4 < taken[1000:].mean() < 0.6
+    assert (taken != fit_lengths(lengths, np.ones(2000, np.int64), int(lengths.sum()) // 2, seed=3)).any()
