@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -69,30 +70,43 @@ class Element:
 def parse_page(page: str) -> Element:
     """The element tree of a page, with the end tags added that authors leave out."""
     root = node = Element("#page", None)
-    at = 0
-    while found := _TOKEN.search(page, at):
+    at, last = 0, page.rfind(">") + 1  # no tag ends later, so none is looked for
+    opened: Counter[str] = Counter()  # how often each tag is open, so that no end is looked for in vain
+
+    def back_to(up: Element) -> Element:
+        here = node
+        while here is not up:
+            opened[here.tag] -= 1
+            here = here.parent
+        return up
+
+    while found := _TOKEN.search(page, at, last):
         if found.start() > at:
             node.content.append(page[at:found.start()])
         at = found.end()
+        if at == last and found[0].startswith("<!--") and not found[0].endswith(("-->", "--!>")):
+            at = len(page)
         if not found[2]:
             continue
         tag = found[2].lower()
         if found[1]:
+            if not opened[tag]:
+                continue
             up = node
             while up.parent and up.tag != tag and not (tag in _INLINE and up.tag not in _INLINE):
                 up = up.parent
             if up.tag == tag:
-                node = up.parent
+                node = back_to(up.parent)
             continue
         if tag not in _INLINE and tag != "br":
             closes = _CLOSES.get(tag, set()) | {"p"}
             up = node
-            while up.parent and up.tag not in closes and up.tag not in _SCOPES:
+            while any(opened[c] for c in closes) and up.parent and up.tag not in closes and up.tag not in _SCOPES:
                 up = up.parent
             if up.tag in closes:
-                node = up.parent
+                node = back_to(up.parent)
                 if tag in _CLOSES and node.tag in _CLOSES[tag]:
-                    node = node.parent
+                    node = back_to(node.parent)
         new = Element(tag, node, found[3].lower())
         node.content.append(new)
         if tag in _RAW:
@@ -100,8 +114,9 @@ def parse_page(page: str) -> Element:
             at = end.end() if end else len(page)
         elif tag not in _VOID and not found[3].endswith("/"):
             node = new
+            opened[tag] += 1
     if at < len(page):
-        node.content.append(page[at:])
+        node.content.append(page[at:].split("<!--", 1)[0])
     return root
 
 
@@ -125,11 +140,11 @@ def _text(node: Element) -> str:
     while stack:
         x = stack.pop()
         if isinstance(x, str):
-            parts.append(x)
+            parts.append(html.unescape(x))  # by itself: a reference doesn't go on behind a tag
         elif not x.out:
             gap = [] if x.tag in _INLINE else [" "]
             stack += [*gap, *reversed(x.content), *gap]
-    return " ".join(html.unescape("".join(parts)).split())
+    return " ".join("".join(parts).split())
 
 
 def _measure(root: Element) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from pricewise.llm.main_text import extract_main_text, main_text
@@ -55,3 +57,15 @@ def test_table_and_deep_pages(spark):
     found = sorted((r.page_id, r.url or "", r.n_chars) for r in extract_main_text(pages).collect())
     assert found == [(1, "u", len(WORDS)), (2, "", 0), (2, "", 0), (3, "v", 999_999)]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_references_end_at_tags():
+    assert main_text("<p>AT&<b>amp</b> and R&amp;<i>D</i>, with enough words to be a paragraph.</p>") == "AT&amp and R&D, with enough words to be a paragraph."
+
+
+def test_odd_pages_in_linear_time():
+    """Pages made up for the test: stray end tags under many open elements, and tags that never end."""
+    start = time.process_time()
+    for page in ("<div>" * 100_000 + "</p>" * 100_000, "<span>" * 100_000 + "<hr>" * 100_000, "a <b " * 200_000, "<p>text</p>" + "<!-- a <b " * 100_000):
+        main_text(page)
+    assert time.process_time() - start < 30
