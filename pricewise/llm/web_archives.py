@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.tables import stored
+
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 #: Payloads under this many bytes are always written out.
@@ -81,9 +83,10 @@ def arc_records(archive: memoryview) -> Iterator[tuple[str, str, str, bytes]]:
             block = reader.take(int(parts[-1]))
             fields = {b"1": 5, b"2": 10}[block.split(b" ", 1)[0]]
             continue
-        if len(parts) != fields or not parts[-1].isdigit():
+        own = parts[-fields + 1:]  # only the URL, which comes first, may hold spaces
+        if len(parts) < fields or not own[-1].isdigit():
             raise ValueError(f"not an ARC record header: {line[:200]!r}")
-        yield parts[0], parts[2], parts[3], reader.take(int(parts[-1]))
+        yield " ".join(parts[:-fields + 1]), own[1], own[2], reader.take(int(own[-1]))
 
 
 def _split_response(body: bytes) -> tuple[bytes, bytes]:
@@ -149,8 +152,9 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
     that refer to it. Records without an HTTP head become resources.
     """
     records = read_arc(spark, arc_path)
-    repeated = (records.groupBy("digest").agg(F.min(F.struct("archive_date", "url")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    # Stored first, so that the join can spread a payload that very many pages share over several tasks.
+    repeated = stored(records.groupBy("digest").agg(F.min(F.struct("archive_date", "url")).alias("first"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"))
     warc = records.join(repeated, "digest", "left").mapInArrow(_warc, "value binary")
     # Spark's text writer passes bytes through and ends each record with the separator, which is what WARC asks for.
     warc.select(F.col("value").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(warc_path)

@@ -23,16 +23,16 @@ def test_both_versions_become_warc(spark, tmp_path):
     same, marked = b"same \xff bytes", b"a\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n"
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.arc.gz").write_bytes(arc(1, [("http://b/", "20010203040506", HEAD + same), ("http://c/", "20010203040507", HEAD + marked), ("dns:c", "2001", b"1.2.3.4")]))
-    (tmp_path / "in/b.arc.gz").write_bytes(arc(2, [("http://a/", "20010203040506", HEAD + same), ("http://d/", "20020203040506", HEAD + same), ("http://e/", "2003", HEAD), ("http://f/", "2004", HEAD)]))
+    (tmp_path / "in/b.arc.gz").write_bytes(arc(2, [("http://a/", "20010203040506", HEAD + same), ("http://d/", "20020203040506", HEAD + same), ("http://e/", "2003", HEAD), ("http://f/", "2004", HEAD), ("http://g/a b  c", "2004", HEAD + b"g")]))
     (tmp_path / "in/c.arc.gz").write_bytes(arc(1, []))
     convert_arc(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     found = {r.headers["WARC-Target-URI"]: r for r in read_warc(spark, f"{tmp_path}/out").collect()}
     kinds = {url: (r.headers["WARC-Type"], r.headers.get("WARC-Refers-To-Target-URI"), bytes(r.payload)) for url, r in found.items()}
     assert kinds == {"http://a/": ("response", None, same), "http://b/": ("revisit", "http://a/", b""), "http://d/": ("revisit", "http://a/", b""),
-                     "http://c/": ("response", None, marked), "dns:c": ("resource", None, b"1.2.3.4"), "http://e/": ("response", None, b""), "http://f/": ("revisit", "http://e/", b"")}
+                     "http://c/": ("response", None, marked), "dns:c": ("resource", None, b"1.2.3.4"), "http://e/": ("response", None, b""), "http://f/": ("revisit", "http://e/", b""), "http://g/a b  c": ("response", None, b"g")}
     assert found["http://b/"].headers["WARC-Refers-To"] == found["http://a/"].headers["WARC-Record-ID"]
     assert found["http://b/"].headers["WARC-Payload-Digest"] == f"sha1:{payload_digest(same)}" and found["http://a/"].headers["WARC-Date"] == "2001-02-03T04:05:06Z"
-    assert len({r.headers["WARC-Record-ID"] for r in found.values()}) == 7
+    assert len({r.headers["WARC-Record-ID"] for r in found.values()}) == 8
 
 
 def test_broken_header():
