@@ -21,12 +21,26 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Non-negative whole numbers as compressed bytes, in the narrowest type that holds them."""
+    """Non-negative whole numbers as compressed bytes, in the narrowest type that holds them.
+
+    First come the lowest bytes of all numbers, then the next ones, which compress better apart.
+    """
     slim = numbers.astype(np.min_scalar_type(int(numbers.max()) if len(numbers) else 0))
-    return bytes([slim.itemsize]) + slim.nbytes.to_bytes(8, "little") + pa.compress(slim.tobytes(), codec="zstd", asbytes=True)
+    planes = np.ascontiguousarray(slim.view(np.uint8).reshape(-1, slim.itemsize).T)
+    return bytes([slim.itemsize]) + squeezed(planes.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """The numbers in ``packed`` bytes, as 64-bit integers."""
-    raw = pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), codec="zstd", asbytes=True)
-    return np.frombuffer(raw, f"u{data[0]}").astype(np.int64)
+    planes = np.frombuffer(unsqueezed(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(planes.T).view(f"u{data[0]}").ravel().astype(np.int64)
+
+
+def squeezed(data: bytes) -> bytes:
+    """Compressed bytes after their own length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    """What was ``squeezed``."""
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewise.llm.tables import packed, read_corpus, stored, unpacked
+from pricewise.llm.tables import packed, read_corpus, squeezed, stored, unpacked, unsqueezed
 
 FIRST_FILE = "byte_bpe_50k.json"
 SECOND_FILE = "piece_bpe_32k.model"
@@ -179,7 +179,7 @@ def _block(number: int, documents: pa.Array, texts: pa.Array, folder: str) -> pa
     holders = np.unique(np.repeat(owner, counts[words]) * len(pairs) + linked) % max(1, len(pairs))
     return pa.record_batch({
         "block": [number], "documents": pa.ListArray.from_arrays([0, len(documents)], documents), "sizes": [packed(sizes)], "words": [packed(words)],
-        "counts": [packed(np.array([x[:3] for x in aligned], np.int64).ravel())], "groups": pa.array([[x.groups for x in aligned]], pa.list_(pa.string())),
+        "counts": [packed(np.array([x[:3] for x in aligned], np.int64).ravel())], "groups": [squeezed("\n".join([x.groups or "" for x in aligned]).encode())],
         "link_counts": [packed(counts)], "links": [packed(links)], "pairs": pa.array([pairs], pa.list_(pa.int64())),
         "holders": pa.array([np.bincount(holders, minlength=len(pairs))], pa.list_(pa.int64()))})
 
@@ -198,7 +198,7 @@ def _finished(block: pa.Table, known: pa.Table) -> pa.Table:
     np.add.at(sums[4], stretch, best[links])
     np.add.at(sums[5], stretch, count[links])
     ends = np.cumsum(sizes)
-    groups, out = row["groups"].as_py(), {}
+    groups, out = unsqueezed(row["groups"].as_py()).decode().split("\n"), {}
     for name, own in zip(("n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum"), sums):
         total = np.r_[0, np.cumsum(own[words])]
         out[name] = total[ends] - total[ends - sizes]
@@ -238,7 +238,7 @@ def align_tokens(docs: DataFrame, keep: list[Column | str], folder: str | None =
         return _block(number, pa.concat_arrays(table["document"].chunks), pa.concat_arrays(table["text"].chunks), folder) if len(table) else _block(number, batches[0]["document"], batches[0]["text"], folder)
 
     kind = rows.schema["document"].dataType.simpleString()
-    state = stored(rows.mapInArrow(blocks, f"block long, documents array<{kind}>, sizes binary, words binary, counts binary, groups array<string>, link_counts binary, links binary, pairs array<long>, holders array<long>"))
+    state = stored(rows.mapInArrow(blocks, f"block long, documents array<{kind}>, sizes binary, words binary, counts binary, groups binary, link_counts binary, links binary, pairs array<long>, holders array<long>"))
     pairs = state.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "own")).select("block", "place", "own.*")
     counts = pairs.groupBy("pairs").agg(F.sum("holders").alias("n"))
     top = F.max("n").over(Window.partitionBy(F.shiftright("pairs", 32)))  # one id meets at most a whole vocabulary
