@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 
 from pricewise.sources.feed import load_feed
+from pricewise.streaming import feed
 from pricewise.streaming.feed import read_loaded, start_feed_stream
 from pricewise.streaming.monthly_means import batch_monthly_means, current_means, start_monthly_means
 
@@ -49,6 +51,42 @@ def test_feed_stream_equals_batch_load(spark):
     assert rejected == [("f1", 3)]
 
 
+@pytest.mark.parametrize("whole_index", [2, 50])
+def test_first_file_listed_last(spark, monkeypatch, whole_index):
+    """Made-up feed of four files. The first is listed last, each round is a restart, and a loaded line comes again."""
+    monkeypatch.setattr(feed, "WHOLE_INDEX", whole_index)
+    work = tempfile.mkdtemp(prefix="feed-late-")
+    line = lambda f, n: (f"f{f}", n, f"01-0{f}-2021,A,M,G,{n}" if n != 3 else "broken", _t(f))
+    lines = [[line(f, n) for n in (1, 2, 3, 4)] for f in (1, 2, 3, 4)]
+    lines[2] += [line(2, 2), line(2, 3), line(1, 2)]
+    lines += [[line(1, 4), line(4, 2)]]
+    files = [[], [("f2", _t(2), 3)], [("f3", _t(3), 3), ("f2", _t(2), 3)], [("f4", _t(4), 3)], [("f1", _t(1), 3)]]
+    streams = [spark.readStream.schema(s).parquet(f"{work}/{k}/*") for k, s in (("lines", LINE_SCHEMA), ("files", FILE_SCHEMA))]
+    for i, (lr, fr) in enumerate(zip(lines, files)):
+        spark.createDataFrame(lr, LINE_SCHEMA).write.parquet(f"{work}/lines/r{i}")
+        spark.createDataFrame(fr, FILE_SCHEMA).write.parquet(f"{work}/files/r{i}")
+        start_feed_stream(*streams, f"{work}/table", f"{work}/rejects", f"{work}/ckpt").awaitTermination()
+    keys = lambda df: sorted((r.file_name, r.line_no) for r in df.collect())
+    assert keys(read_loaded(spark, f"{work}/table")) == [(f"f{f}", n) for f in (1, 2, 3, 4) for n in (2, 4)]
+    assert keys(spark.read.parquet(f"{work}/rejects")) == [(f"f{f}", 3) for f in (1, 2, 3, 4)]
+    # Only lines that came before their manifest row were ever kept.
+    assert {r.file_name for r in spark.read.parquet(f"{work}/ckpt/feed/waiting").collect()} == {"f1"}
+
+
+def test_stop_before_the_index_is_written(spark):
+    """Made-up lines; the same batch runs again after a stop between its tables and its index."""
+    work = tempfile.mkdtemp(prefix="feed-stop-")
+    rows = lambda lr, fr: feed.feed_events(spark.createDataFrame(lr, LINE_SCHEMA), spark.createDataFrame(fr, FILE_SCHEMA))
+    write = feed._batch_writer(f"{work}/table", f"{work}/rejects", f"{work}/state")
+    write(rows([("a", 2, "01-01-2021,A,M,G,1", _t(0))], []), 0)
+    second = rows([("a", 3, "01-01-2021,A,M,G,2", _t(0))], [("a", _t(0), 2)])
+    write(second, 1)
+    os.remove(f"{work}/state/index/batch=1/_SUCCESS")
+    write(second, 1)
+    write(rows([("a", 2, "01-01-2021,A,M,G,1", _t(0))], []), 2)
+    assert sorted(r.price for r in read_loaded(spark, f"{work}/table").collect()) == [1.0, 2.0]
+
+
 def test_monthly_means_take_late_rows(spark):
     work = tempfile.mkdtemp(prefix="means-stream-")
     schema = "month_yr string, spices string, location string, grade string, price double, loaded_at timestamp"
