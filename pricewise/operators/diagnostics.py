@@ -20,6 +20,8 @@ from pricewise.operators.ranking import START, exact_quantiles, expand_runs, key
 from pricewise.operators.stats import attach
 
 KDE_GRID = 200
+# Beyond so many bandwidths a Gaussian kernel is zero in double precision.
+KERNEL_REACH = 39.0
 
 
 def stack_series(df: DataFrame, columns: dict[str, str | Column], value: str = "value") -> DataFrame:
@@ -115,8 +117,8 @@ def kde(df: DataFrame, value: str, gridsize: int = KDE_GRID, cut: float = 0.0) -
     """Gaussian kernel density with Scott's bandwidth ``sd_samp * n^(-1/5)`` on a grid of
     ``gridsize`` points from ``min - cut*h`` to ``max + cut*h``.
 
-    One aggregate holds a running sum per grid point, so every task folds its rows into
-    ``gridsize`` numbers and only those are merged.
+    Equal values are counted first. Each distinct value then adds to the grid points within ``KERNEL_REACH`` bandwidths,
+    and every task merges these into one sum per grid point.
     """
     spark = df.sparkSession
     x = clean_number(value)
@@ -130,19 +132,20 @@ def kde(df: DataFrame, value: str, gridsize: int = KDE_GRID, cut: float = 0.0) -
     h = sd * n ** (-0.2)
     start, stop = s["lo"] - cut * h, s["hi"] + cut * h
     step = (stop - start) / (gridsize - 1) if gridsize > 1 else 0.0
-    grid = [start + i * step for i in range(gridsize)]
-    if gridsize > 1:
-        grid[-1] = stop
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    sums = values.agg(*[
-        F.sum(F.exp(F.lit(-0.5) * F.pow((F.lit(g) - F.col("_x")) / F.lit(h), 2))).alias(f"_g{i}")
-        for i, g in enumerate(grid)
-    ])
-    points = F.array(*[
-        F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"), (F.col(f"_g{i}") * F.lit(norm)).alias("density"))
-        for i, g in enumerate(grid)
-    ])
-    return sums.select(F.inline(points))
+    place = lambda i: F.when(i == gridsize - 1, F.lit(stop)).otherwise(F.lit(start) + i * F.lit(step)) if gridsize > 1 else F.lit(start)
+    first, last = F.lit(0), F.lit(gridsize - 1)
+    if gridsize > 1:
+        away = (F.col("_x") - start) / step
+        first = F.greatest(F.ceil(away - KERNEL_REACH * h / step).cast("int"), first)
+        last = F.least(F.floor(away + KERNEL_REACH * h / step).cast("int"), last)
+    counts = values.groupBy("_x").agg(F.count(F.lit(1)).alias("_n"))
+    near = counts.select("_x", "_n", F.explode(F.when(first <= last, F.sequence(first, last))).alias("_i"))
+    kernel = F.exp(F.lit(-0.5) * F.pow((place(F.col("_i")) - F.col("_x")) / F.lit(h), 2))
+    sums = near.groupBy("_i").agg(F.sum(F.col("_n") * kernel).alias("_sum"))
+    grid = spark.range(gridsize).select(F.col("id").cast("int").alias("_i"))
+    return grid.join(sums, "_i", "left").select((F.col("_i") + 1).alias("point"), place(F.col("_i")).alias("x"),
+                                                (F.coalesce("_sum", F.lit(0.0)) * F.lit(norm)).alias("density"))
 
 
 def ranked_values(long: DataFrame, value: str = "value", by: Sequence[str] = ("series",)) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.columns import clean_number
-from pricewise.operators.ranking import exact_quantiles
+from pricewise.operators.ranking import exact_quantiles, number_rows
 from pricewise.operators.stats import attach, mode_value
 
 # Fixed price bands: left-closed edges and their labels, plus the label for a missing price.
@@ -99,7 +99,7 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
     """Distinct non-NULL values of each column in ascending code-point order, plus whether
     the column holds NULL.
 
-    Levels name the output columns or places, so they come to the driver.
+    Levels name the output columns, so they come to the driver.
     """
     counts = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
     levels: dict[str, list] = {}
@@ -160,20 +160,22 @@ def dummies(df: DataFrame, cols: Sequence[str] | None = None, drop_first: bool =
     return level_places(df, levels).select(*keep, *[e.alias(n) for e, n in zip(exprs, names)])
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], out: str = "features",
-            levels: dict[str, list] | None = None) -> DataFrame:
+def one_hot(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Add one dense 0/1 vector concatenating an indicator block per column.
 
     Each block has the column's sorted levels, plus a last level for NULL when the column
-    holds NULL; every row has exactly one 1.0 per block.
+    holds NULL; every row has exactly one 1.0 per block. Levels are numbered in Spark and joined as a table; only their
+    number comes to the driver.
     """
-    cols = list(cols)
-    levels = levels or category_levels(df, cols)
-    levels = {c: levels[c] for c in cols}
-    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
-    blocks: list[Column] = []
+    pairs = F.array(*[F.struct(F.lit(n).alias("_column"), F.col(c).cast("string").alias("_value")) for n, c in enumerate(cols)])
+    levels = df.select(F.inline(pairs)).distinct().withColumn("_absent", F.col("_value").isNull())
+    places = number_rows(levels, ["_column", "_absent", "_value"], "_place")
+    size = places.count()
+    rows, parts, after = df, [], F.lit(0)
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
     for n, c in enumerate(cols):
-        place, size = F.col(f"_level_{n}"), len(levels[c])
-        hit = F.concat(zeros(place), F.array(F.lit(1.0)), zeros(size - 1 - place))
-        blocks.append(F.when(place.isNull(), zeros(F.lit(size))).otherwise(hit))
-    return level_places(df, levels).select(*df.columns, F.concat(*blocks).alias(out))
+        own = places.where(F.col("_column") == n).select(F.col("_value").alias("_level"), F.col("_place").alias(f"_place_{n}"))
+        rows = rows.join(own, F.col(c).cast("string").eqNullSafe(F.col("_level"))).drop("_level")
+        parts += [zeros(F.col(f"_place_{n}") - after), F.array(F.lit(1.0))]
+        after = F.col(f"_place_{n}") + 1
+    return rows.select(*df.columns, F.concat(*parts, zeros(F.lit(size) - after)).alias(out))

@@ -5,8 +5,7 @@ task, and Spark's ``percentile`` aggregate merges every distinct value of a grou
 buffer. Both break when one item, or one repeated value, holds a large share of the rows.
 The operators here work on *key counts* instead:
 
-1. Rows are collapsed to counts with a map-side combining ``groupBy``: per value for
-   quantiles, per whole row for row ranks (ordered by value, then a hash of the row).
+1. Rows are collapsed to one count per value with a map-side combining ``groupBy``.
 2. Each group's keys are cut into ``ranges`` value ranges at boundaries taken from a
    mergeable quantile sketch (``percentile_approx``). The boundaries only balance the
    work; results stay exact. They are checkpointed so that every use sees the same cut.
@@ -14,8 +13,9 @@ The operators here work on *key counts* instead:
    group), and a window partitioned by ``(group, range)`` cumulates the keys inside
    each range. Every key then knows the 0-based rank of its first row.
 
-Quantiles read the keys covering the target ranks; row ranks expand each key's run of
-ranks back into rows, in bounded chunks spread over the cluster.
+Quantiles read the keys covering the target ranks; ranked values expand each key's run of
+ranks, in bounded chunks spread over the cluster. Ranks of whole rows come from one range
+partition of the rows and a count per range.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ from pricewise.session import materialize, range_count
 
 GROUP = "_grp"
 VALUE = "_val"
-SUB = "_sub"
 WEIGHT = "_cnt"
 START = "_start"
+# Breaks ties between equal rows.
+TIE_SEED = 17
 # Ranks expanded from one run per output row before a round-robin spread.
 RANK_CHUNK = 1 << 16
 # Keys a group needs before it is cut into another value range (automatic cut only).
@@ -180,29 +181,42 @@ def expand_runs(df: DataFrame, start: str, count: str, out: str = "position",
     return spread.select(*other, F.explode(F.sequence(first, last)).alias(out))
 
 
+def number_rows(df: DataFrame, order: Sequence[str], out: str, ranges: int | None = None) -> DataFrame:
+    """Add the 0-based place of each row in the order of the columns ``order``; equal rows take theirs in any order.
+
+    Whole rows are shuffled once, into ``ranges`` ranges of the order (one per shuffle partition by default). A random
+    number breaks ties, so a value that a third of the rows share is spread over several ranges. The sorted rows are
+    stored, since their places must not change when a task runs again.
+    """
+    spark = df.sparkSession
+    spread = df.withColumn("_tie", F.rand(TIE_SEED)).repartitionByRange(ranges or range_count(spark), *order, "_tie")
+    rows = materialize(spread.sortWithinPartitions(*order).drop("_tie").withColumn("_id", F.monotonically_increasing_id()))
+    # The id holds the partition above its lowest 33 bits and the place within it in these.
+    rows = rows.withColumn("_part", F.shiftright("_id", 33))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_range_total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_first"))
+    # One row per range.
+    numbered = rows.join(F.broadcast(starts), "_part")
+    return numbered.select(*df.columns, (F.col("_first") + F.col("_id").bitwiseAND((1 << 33) - 1)).alias(out))
+
+
 def global_rank(df: DataFrame, value: str, by: Sequence[str] = (), position: str = "position",
                 total: str = "total", ranges: int | None = None) -> DataFrame:
     """Every row with a present ``value`` plus its 1-based ``position`` in value order
     within its group and the group's row ``total``.
 
-    Identical rows are counted together first (a combining ``groupBy`` on every column),
-    ordered by value and a hash of the row, and each run of ranks is expanded back into
-    rows in bounded chunks. Rows with equal values take consecutive positions in an
-    arbitrary order; rows with a NULL or NaN value are dropped. No step places more than
-    one value range, or one chunk of a repeated row, in a single task.
+    Rows with equal values take consecutive positions in an arbitrary order; rows with a NULL or NaN value are dropped.
     """
-    cols = df.columns
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    rows, keys_by = _with_group_keys(rows, by)
-    counts = rows.groupBy(*keys_by, *[c for c in cols if c not in keys_by]).agg(
-        F.count(F.lit(1)).alias(WEIGHT))
-    counts = counts.withColumn(VALUE, F.col(value).cast("double")).withColumn(
-        SUB, F.xxhash64(*[F.col(c) for c in cols]))
-    located = key_offsets(counts, keys_by, [VALUE, SUB], WEIGHT, ranges)
-    group_totals = counts.groupBy(*keys_by).agg(F.sum(WEIGHT).alias(total))
-    located = _join_on(located, group_totals, keys_by)
-    expanded = expand_runs(located.select(*cols, total, START, WEIGHT), START, WEIGHT, position)
-    return expanded.select(*cols, F.col(position).cast("bigint"), F.col(total).cast("bigint"))
+    placed = number_rows(rows, [*by, value], START, ranges)
+    if by:
+        # Stored first, so that the join can split a group that holds very many rows.
+        groups = materialize(placed.groupBy(*by).agg(F.min(START).alias("_first"), F.count(F.lit(1)).alias(total)))
+        placed = _join_on(placed, groups, by)
+    else:
+        placed = placed.withColumn("_first", F.lit(0)).withColumn(total, F.lit(placed.count()))
+    return placed.select(*df.columns, (F.col(START) - F.col("_first") + 1).cast("bigint").alias(position), F.col(total).cast("bigint"))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: dict[str, float],
@@ -224,6 +238,7 @@ __all__ = [
     "exact_quantiles",
     "global_rank",
     "key_offsets",
+    "number_rows",
     "order_statistics",
     "null_safe_join_condition",
 ]
