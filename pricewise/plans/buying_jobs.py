@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewise.operators import buying
 from pricewise.operators import price_index as index
 from pricewise.operators.forecast import backtest, forecast, split_history
+from pricewise.operators.names import spelling_names
 from pricewise.plans.prepare import unique_rows
 from pricewise.plans.price_jobs import name_dictionary
 from pricewise.session import materialize
@@ -35,6 +36,12 @@ def monthly_price_forecast(spark: SparkSession, folder: str, horizon: int = HORI
     return forecast(monthly_prices(spark, folder), SERIES, horizon)
 
 
+def forecast_from(prices: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The same forecast from a given table of price rows, with names taken from these rows alone."""
+    names = spelling_names(prices, "spices").unionByName(spelling_names(prices, "location"))
+    return forecast(materialize(index.monthly_prices(unique_rows(prices), names)), SERIES, horizon)
+
+
 def forecast_backtest(spark: SparkSession, folder: str, holdout: int = HORIZON) -> DataFrame:
     """Errors of the forecast over the table's last months, made from earlier prices alone, against last year's prices."""
     return backtest(monthly_prices(spark, folder), SERIES, holdout)
