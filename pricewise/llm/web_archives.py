@@ -67,16 +67,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def arc_records(archive: memoryview) -> Iterator[tuple[str, str, str, bytes]]:
+def arc_records(archive: memoryview) -> Iterator[tuple[str | None, str, str, bytes]]:
     """URL, archive date, content type and body of each record of an ARC file.
 
-    A header line without as many fields as the file's version has, or without a length, raises ValueError. Line breaks
-    between records are skipped.
+    A header line without as many fields as the file's version has, or without a length, is broken. All from there up to
+    the next line with a date and a length in their places comes as one record without a URL. Line breaks between
+    records are skipped.
     """
     reader = Inflated(archive)
-    fields = 0
+    fields, broken = 0, []
     while (line := reader.until(b"\n")) is not None:
-        if not line.strip():
+        if not (broken or line.strip()):
             continue
         parts = line.decode("utf-8", "replace").strip().split(" ")
         if not fields:  # the version block declares its own length and holds the version in its first line
@@ -84,9 +85,16 @@ def arc_records(archive: memoryview) -> Iterator[tuple[str, str, str, bytes]]:
             fields = {b"1": 5, b"2": 10}[block.split(b" ", 1)[0]]
             continue
         own = parts[-fields + 1:]  # only the URL, which comes first, may hold spaces
-        if len(parts) < fields or not own[-1].isdigit():
-            raise ValueError(f"not an ARC record header: {line[:200]!r}")
+        if len(parts) < fields or not own[-1].isdecimal() or broken and not own[1].isdecimal():
+            broken.append(line)
+            continue
+        if broken:
+            yield None, "", "", b"".join(broken)
+            broken = []
         yield " ".join(parts[:-fields + 1]), own[1], own[2], reader.take(int(own[-1]))
+    broken.append(reader.take(len(reader.ready)))
+    if any(broken):
+        yield None, "", "", b"".join(broken)
 
 
 def _split_response(body: bytes) -> tuple[bytes, bytes]:
@@ -114,7 +122,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the ARC files under a path."""
+    """All records of the ARC files under a path; what follows a broken header has a null URL."""
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parsed, _ARC)
 
 
@@ -149,9 +157,9 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
     """Write the records of ARC files as WARC files.
 
     Of captures with equal payloads the earliest stays a response (by archive date, then URL); the others become revisits
-    that refer to it. Records without an HTTP head become resources.
+    that refer to it. Records without an HTTP head become resources. What follows a broken header is left out; ``read_arc`` gives it.
     """
-    records = read_arc(spark, arc_path)
+    records = read_arc(spark, arc_path).where("url is not null")
     # Stored first, so that the join can spread a payload that very many pages share over several tasks.
     repeated = stored(records.groupBy("digest").agg(F.min(F.struct("archive_date", "url")).alias("first"), F.count("*").alias("n"))
                       .where("n > 1").drop("n"))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import gzip
 
-import pytest
-
 from pricewise.llm.web_archives import arc_records, convert_arc, payload_digest, read_warc
 
 HEAD = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n"
@@ -35,6 +33,16 @@ def test_both_versions_become_warc(spark, tmp_path):
     assert len({r.headers["WARC-Record-ID"] for r in found.values()}) == 8
 
 
-def test_broken_header():
-    with pytest.raises(ValueError):
-        list(arc_records(memoryview(gzip.compress(gzip.decompress(arc(1, [])) + b"http://a/ 12\n"))))
+def test_broken_headers_are_set_aside(spark, tmp_path):
+    """Archives made up for the test, with a header that lacks fields, one without a length, and a file cut off in a header."""
+    whole = lambda version, rows: gzip.decompress(arc(version, rows))
+    good = [("http://a/", "2001", HEAD + b"a"), ("http://b/", "2002", HEAD + b"b")]
+    for version in (1, 2):
+        first, last = (whole(version, [row])[len(whole(version, [])):] for row in good)
+        for bad in (b"http://x/ 12\nsome text\n\nand more\n", b"http://x/ 1.2.3.4 2001 text/html 200 - - 0 x.arc none\nbody\n"):
+            found = list(arc_records(memoryview(gzip.compress(whole(version, []) + first + bad + last + b"http://y"))))
+            assert [(r[0], r[3]) for r in found] == [("http://a/", HEAD + b"a"), (None, bad), ("http://b/", HEAD + b"b"), (None, b"http://y")]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.arc.gz").write_bytes(gzip.compress(whole(1, good[:1]) + b"http://x/ 12\nbody\n" + whole(1, good[1:])[len(whole(1, [])):]))
+    convert_arc(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(r.headers["WARC-Target-URI"] for r in read_warc(spark, f"{tmp_path}/out").collect()) == ["http://a/", "http://b/"]
