@@ -91,7 +91,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = K) -> DataFrame
 
     Both tables need id and code (64 bits as long); rows with a null in either are left out. Returns query_id, rank (1 to k),
     neighbour_id and distance; equal distances go by id, and a query that is among the codes finds itself. With fewer than k
-    codes all are returned. Repeated ids are rows of their own. An empty table gives no rows.
+    codes all are returned. Codes that share an id are rows of their own; queries that share one get a single
+    list, of the k nearest to any of them. An empty table gives no rows.
     """
     queries, codes = (df.select(F.col("id").cast("long"), "code").dropna() for df in (queries, codes))
     blocks = lambda df, rows: max(1, -(-df.count() // rows))
@@ -116,7 +117,7 @@ def _signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
-    """One bit per component of a 64-dimensional vector, set where it is positive; null for vectors without direction."""
+    """One bit per component of a 64-dimensional vector, set where it is positive; null for vectors without direction or of another length."""
     return vectors.select("vec_id", "embedding").mapInArrow(_signs, "id long, code long")
 
 
