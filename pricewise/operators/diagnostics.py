@@ -43,7 +43,8 @@ def box_stats(long: DataFrame, value: str = "value", by: Sequence[str] = ("serie
                       (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"))
     x = F.col(value)
     inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))
-    whiskers = attach(long, fences, by).groupBy(*by).agg(
+    # One row per box: sent to the values, as a shuffle by group would bring each series into one task.
+    whiskers = attach(long, F.broadcast(fences), by).groupBy(*by).agg(
         F.min(F.when(inside, x)).alias("lower_whisker"),
         F.max(F.when(inside, x)).alias("upper_whisker"),
         F.count_if(~inside).cast("bigint").alias("outliers"),

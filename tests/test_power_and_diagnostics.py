@@ -93,3 +93,16 @@ def test_qq_points_and_fit(spark):
     slope, intercept = np.polyfit(t, sorted(vals), 1)
     assert fit.slope == pytest.approx(slope) and fit.intercept == pytest.approx(intercept)
     assert fit.r == pytest.approx(np.corrcoef(t, sorted(vals))[0, 1])
+
+
+def test_box_stats_leave_values_where_they_are(spark):
+    """The fences go to the values: a shuffle by series would bring all values of one into a single task."""
+    long = spark.range(1000).selectExpr("if(id % 2 = 0, 'a', 'b') AS series", "cast(id AS double) AS value")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = diag.box_stats(long)
+        assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+        assert {(r.series, r.n, r.median, r.outliers) for r in out.collect()} == {("a", 500, 499.0, 0), ("b", 500, 500.0, 0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
