@@ -15,6 +15,9 @@ from pyspark.sql.types import NumericType, StringType
 
 from pricewise.functions.columns import clean_number
 
+# Rows of a large table that one task counts at once.
+ROWS_PER_TASK = 1 << 19
+
 
 def _missing(df: DataFrame, name: str):
     c = F.col(name)
@@ -154,6 +157,23 @@ def row_count(df: DataFrame, where=None, name: str = "rows") -> DataFrame:
     return df.agg(F.count_if(where).cast("bigint").alias(name))
 
 
+def deal_rows(df: DataFrame, cols: Sequence[str], rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Bring rows that are equal in ``cols`` together, in parts of about ``rows`` rows.
+
+    Rows of a large table are mostly different, so counting them before a shuffle only fills memory. Dealt first, by their
+    text and time columns, they take the same memory in a task however large the table is, and a ``groupBy`` on ``cols`` needs
+    no further shuffle. Small tables stay as they are.
+    """
+    plain = [c for c in cols if df.schema[c].dataType.typeName() not in ("double", "float")]
+    parts = -(-df.count() // rows) if len(plain) > 1 else 1
+    return df.repartition(parts, *plain) if parts > 1 else df
+
+
+def count_copies(df: DataFrame, cols: Sequence[str], rows: int = ROWS_PER_TASK) -> DataFrame:
+    """The distinct combinations of ``cols`` with their number of ``_copies`` (NULL equals NULL)."""
+    return deal_rows(df, cols, rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def duplicate_counts(df: DataFrame, cols: Sequence[str], min_copies: int = 2,
                      name: str = "copies") -> DataFrame:
     """Value combinations occurring at least ``min_copies`` times (NULL is a value)."""
@@ -182,14 +202,13 @@ def drop_rare_groups(df: DataFrame, cols: Sequence[str], min_count: int = 30) ->
 def drop_all_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Keep only rows whose ``cols`` combination occurs exactly once (NULL equals NULL).
 
-    When ``cols`` covers every column, the result is the singleton groups of a combining
-    ``groupBy``; otherwise a count per key is joined back.
+    When ``cols`` covers every column, the result is the rows with one copy; otherwise a count per key is joined back.
     """
     cols = list(cols or df.columns)
     if set(cols) == set(df.columns):
-        counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        counted = count_copies(df, cols)
         return counted.where(F.col("_copies") == 1).select(*df.columns)
-    keys = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") == 1)
+    keys = count_copies(df, cols).where(F.col("_copies") == 1)
     return df.join(keys.drop("_copies"), [df[c].eqNullSafe(keys[c]) for c in cols], "left_semi")
 
 

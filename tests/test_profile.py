@@ -46,3 +46,13 @@ def test_flag_duplicates_hot_key_matches_window(spark):
     got = profile.flag_duplicates(df, ["k", "g"], ["t"])
     assert got.count() == len(rows)
     assert _rows(got) == _rows(_brute(df, ["k", "g"], ["t"]))
+
+
+def test_copies_are_counted_in_parts_of_bounded_size(spark):
+    rows = [(f"k{i % 70}", None if i % 3 else "g", float("nan") if i % 5 == 0 else -0.0 if i % 2 else 0.0) for i in range(1000)]
+    df = spark.createDataFrame(rows, "k string, g string, x double")
+    counted = profile.count_copies(df, df.columns, rows=100)
+    assert counted.rdd.getNumPartitions() == 10
+    key = lambda r: (r.k, r.g or "", str(r.x + 0.0), r._copies)
+    plain = df.groupBy("k", "g", "x").count().withColumnRenamed("count", "_copies")
+    assert sorted(map(key, counted.collect())) == sorted(map(key, plain.collect()))
