@@ -177,9 +177,8 @@ def count_copies(df: DataFrame, cols: Sequence[str], rows: int = ROWS_PER_TASK)
 def duplicate_counts(df: DataFrame, cols: Sequence[str], min_copies: int = 2,
                      name: str = "copies") -> DataFrame:
     """Value combinations occurring at least ``min_copies`` times (NULL is a value)."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias(name)).where(
-        F.col(name) >= min_copies
-    )
+    copies = count_copies(df, cols).where(F.col("_copies") >= min_copies)
+    return copies.select(*cols, F.col("_copies").cast("bigint").alias(name))
 
 
 def rare_groups(df: DataFrame, cols: Sequence[str], min_count: int = 30, name: str = "rows") -> DataFrame:
