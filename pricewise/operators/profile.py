@@ -216,11 +216,9 @@ def flag_duplicates(df: DataFrame, cols: Sequence[str], order_by: Sequence[str],
     first being the smallest in ``order_by`` order (ascending, NULL first).
 
     A window partitioned by ``cols`` would sort a combination holding a third of all rows
-    in one task. Instead, identical rows are counted together (a combining ``groupBy``),
-    each combination's first row is a combining ``min`` over the ordering columns and
-    then the remaining columns, and that row is found again by a join on every column,
-    where no key matches more than one row. Each counted row is then expanded back into
-    its copies in bounded chunks. Copies of a row are identical, so which copy stays
+    in one task. Instead, each combination's first row is a ``min`` over the ordering columns and
+    then the remaining columns. Equal rows are counted together, less one for each first row, and what is left is
+    expanded into copies in bounded chunks. Copies of a row are identical, so which copy stays
     unmarked is immaterial.
     """
     from pricewise.operators.ranking import expand_runs
@@ -228,18 +226,10 @@ def flag_duplicates(df: DataFrame, cols: Sequence[str], order_by: Sequence[str],
     cols, order_by = list(cols), list(order_by)
     names = df.columns
     rest = [c for c in names if c not in cols and c not in order_by]
-    counted = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = counted.groupBy(*cols).agg(F.min(F.struct(*order_by, *rest)).alias("_first")).select(
-        *cols, *[F.col(f"_first.{c}").alias(c) for c in order_by + rest if c not in cols])
-    right = firsts.select(*[F.col(c).alias(f"{c}__f") for c in names]).withColumn("_is_first", F.lit(True))
-    cond = None
-    for c in names:
-        term = counted[c].eqNullSafe(right[f"{c}__f"])
-        cond = term if cond is None else cond & term
-    marked = counted.join(right, cond, "left").select(
-        *names, "_copies", F.coalesce(F.col("_is_first"), F.lit(False)).alias("_is_first"))
-    kept = marked.where(F.col("_is_first")).select(*names, F.lit(False).alias(out))
-    extra = marked.select(*names, F.lit(0).cast("bigint").alias("_from"),
-                          (F.col("_copies") - F.col("_is_first").cast("bigint")).alias("_extra"))
-    copies = expand_runs(extra.where(F.col("_extra") > 0), "_from", "_extra", "_copy")
-    return kept.unionByName(copies.select(*names, F.lit(True).alias(out)))
+    rows = deal_rows(df, cols)
+    firsts = rows.groupBy(*cols).agg(F.min(F.struct(*order_by, *rest)).alias("_first")).select(
+        *[F.col(c) if c in cols else F.col(f"_first.{c}").alias(c) for c in names])
+    signed = rows.withColumn("_copies", F.lit(1)).unionByName(firsts.withColumn("_copies", F.lit(-1)))
+    extra = signed.groupBy(*names).agg(F.sum("_copies").alias("_extra")).where(F.col("_extra") > 0)
+    copies = expand_runs(extra.withColumn("_from", F.lit(0).cast("bigint")), "_from", "_extra", "_copy")
+    return firsts.withColumn(out, F.lit(False)).unionByName(copies.select(*names, F.lit(True).alias(out)))
