@@ -14,7 +14,7 @@ from pricewise import PRICE_COLUMNS
 from pricewise.operators import diagnostics as diag
 from pricewise.operators import power, trends
 from pricewise.operators.features import dummies, log_transform, one_hot
-from pricewise.operators.profile import missing_profile
+from pricewise.operators.profile import deal_rows, missing_profile
 from pricewise.plans.prepare import (
     PREPARED_COLUMNS,
     apply_parameters,
@@ -59,7 +59,7 @@ def prepare_new_prices(spark: SparkSession, folder: str, cutoff: str = NEW_SINCE
     prices = read_prices(spark, folder)
     since = F.lit(cutoff).cast(prices.schema["loaded_at"].dataType)
     params = stored_fit(price_rows(prices.where(F.col("loaded_at") < since)), folder)
-    alone = price_rows(prices, ("loaded_at",)).groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"), F.max("loaded_at").alias("_loaded"))
+    alone = deal_rows(price_rows(prices, ("loaded_at",)), PRICE_COLUMNS).groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"), F.max("loaded_at").alias("_loaded"))
     return apply_parameters(alone.where((F.col("_copies") == 1) & (F.col("_loaded") >= since)), params)
 
 
