@@ -187,7 +187,9 @@ def normal_qq_fit(long: DataFrame, value: str = "value", by: Sequence[str] = ("s
     """Per group: least-squares slope and intercept of the sorted values on the normal
     quantiles, their correlation, and the population skewness of the values."""
     by = list(by)
-    pts = normal_qq_points(long, value, by)
+    # Unpacked from an array, each quantile is computed once and not again in every sum that uses it.
+    point = F.struct("sample_value", "theoretical")
+    pts = normal_qq_points(long, value, by).select(*by, F.inline(F.array(point)))
     fit = pts.groupBy(*by).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.regr_slope("sample_value", "theoretical").alias("slope"),

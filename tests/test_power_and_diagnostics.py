@@ -106,3 +106,12 @@ def test_box_stats_leave_values_where_they_are(spark):
         assert {(r.series, r.n, r.median, r.outliers) for r in out.collect()} == {("a", 500, 499.0, 0), ("b", 500, 500.0, 0)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_normal_quantiles_are_computed_once(spark):
+    """Each quantile is unpacked from an array before the sums, which would otherwise compute it again each."""
+    long = spark.range(100).selectExpr("'a' AS series", "cast(id AS double) AS value")
+    out = diag.normal_qq_fit(long)
+    assert "Generate inline" in out._jdf.queryExecution().executedPlan().toString()
+    row = out.first()
+    assert row.n == 100 and row.r > 0.9
