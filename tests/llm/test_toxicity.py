@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from pricewise.llm import toxicity
 from pricewise.llm.toxicity import drop_toxic, fit_toxicity, held_out, score_toxicity
 
 
@@ -36,3 +39,22 @@ def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert drop_toxic(docs, none).count() == 1
     assert drop_toxic(docs.limit(0), none).count() == 0
+
+
+def test_learns_from_long_texts_in_many_parts(spark, monkeypatch):
+    """Made-up insults that only texts of more than 20,000 characters hold."""
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 600)
+    rng = random.Random(4)
+    rows = []
+    for i in range(1500):
+        long = i % 3 == 0
+        words = [f"passage{rng.randrange(100, 400)}" for _ in range(1900 if long else 30)]
+        toxic = long and rng.random() < 0.5
+        if toxic:
+            words[1000:] = [f"insult{rng.randrange(100, 140)}" for _ in words[1000:]]
+        rows.append((i, " ".join(words), "en", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(4)
+    models = [fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")) for _ in range(2)]
+    assert np.array_equal(models[0].embeddings, models[1].embeddings)
+    apart = score_toxicity(docs.where(held_out(docs.doc_id)), models[0]).collect()
+    assert sum((r.score >= 0.5) == r.toxic for r in apart) >= 0.95 * len(apart)
