@@ -57,6 +57,8 @@ def _batch_writer(table_path: str, reject_path: str, state: str) -> Callable[[Da
 
     def write(batch: DataFrame, batch_id: int) -> None:
         save = lambda df, path: df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        # Cached lines of a small batch then take few partitions, and each table gets as few files.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         batch = batch.persist()
         index = _index_before(batch.sparkSession, index_path, batch_id).persist()
         parsed = None

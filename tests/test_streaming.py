@@ -87,6 +87,17 @@ def test_stop_before_the_index_is_written(spark):
     assert sorted(r.price for r in read_loaded(spark, f"{work}/table").collect()) == [1.0, 2.0]
 
 
+def test_small_batches_write_few_files(spark):
+    """Made-up feed of one file with 60 lines."""
+    work = tempfile.mkdtemp(prefix="feed-files-")
+    spark.createDataFrame([("f1", n, f"01-01-2021,A,M,G,{n}", _t(0)) for n in range(1, 62)], LINE_SCHEMA).write.parquet(f"{work}/lines")
+    spark.createDataFrame([("f1", _t(0), 60)], FILE_SCHEMA).write.parquet(f"{work}/files")
+    start_feed_stream(spark.readStream.schema(LINE_SCHEMA).parquet(f"{work}/lines"), spark.readStream.schema(FILE_SCHEMA).parquet(f"{work}/files"),
+                      f"{work}/table", f"{work}/rejects", f"{work}/ckpt").awaitTermination()
+    loaded = read_loaded(spark, f"{work}/table")
+    assert loaded.count() == 60 and len(loaded.inputFiles()) == 1
+
+
 def test_monthly_means_take_late_rows(spark):
     work = tempfile.mkdtemp(prefix="means-stream-")
     schema = "month_yr string, spices string, location string, grade string, price double, loaded_at timestamp"
